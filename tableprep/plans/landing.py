@@ -465,3 +465,16 @@ FROM (SELECT *, string_split(value, ',') AS f FROM csv_lines
         AND file_modified < TIMESTAMP '{DEFAULT_DAY}' + INTERVAL 1 DAY)
 WHERE len(f) >= 3
 """
+
+
+LOAD_CSV_STREAM_SQL = f"""
+SELECT file_path, {strip('f[1]')} AS id, {strip('f[2]')} AS name, {strip('f[3]')} AS value
+FROM (SELECT *, string_split(value, ',') AS f FROM csv_lines WHERE line_no <> 1)
+WHERE len(f) >= 3
+"""
+
+UPLOAD_TRIGGERED_LOAD_SQL = f"""
+SELECT t.file_path, t.generation, r.id, r.name, r.value
+FROM (SELECT DISTINCT object_name AS file_path, generation FROM upload_events WHERE event_type = 'OBJECT_FINALIZE') t
+JOIN ({LOAD_CSV_STREAM_SQL}) r ON r.file_path = t.file_path
+"""

@@ -24,6 +24,12 @@ def _qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def check_disjoint(spark: SparkSession, output: str, inputs: list[str]) -> None:
     """Raise ValueError when ``output`` overlaps any of ``inputs``."""
     out = _qualify(spark, output)
