@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructType, _parse_datatype_string
 
-from tableprep.functions import masking
 from tableprep.functions.masking import MASK_STARS, mask_value
 
-# Functions from these modules travel to the Python workers by value, so the
-# package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(masking)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Functions defined in this package travel to the Python workers by value, so
+# the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules["tableprep"])
 
 
 def _type(t: DataType | str) -> DataType:

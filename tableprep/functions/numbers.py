@@ -1,7 +1,8 @@
-"""Validation of numeric text before a typed load.
+r"""Validation of numeric text before a typed load.
 
 Spark's casts accept forms a strict loader should reject (leading white space,
 '1.5d'), so numbers are matched against a pattern first and cast afterwards.
+Patterns end in ``\z``: Java's ``$`` also matches before a final line end.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign, digits with at most one point and at least one digit, and an
 # optional exponent: e or E, an optional sign and digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_int64_text(c: Column) -> Column:

@@ -151,6 +151,16 @@ FROM contacts c JOIN region_codes r ON c.region_key = r.region_key
 """
 
 
+def replace_dataset(spark: SparkSession, input_path: str, target: str) -> DataFrame:
+    """Overwrite whatever is at ``target`` with the dataset at ``input_path``.
+
+    A target equal to, inside, or containing the input is refused before
+    anything is written, so the input stays intact. Returns the target read back.
+    """
+    write_parquet(spark.read.parquet(input_path), target, mode="overwrite", inputs=[input_path])
+    return spark.read.parquet(target)
+
+
 def mask_numeric_phone(df: DataFrame) -> DataFrame:
     """Mask an integer phone column: the result is the mask of its decimal text."""
     return mask_column(df, "phone_number").select("id", "phone_number")
