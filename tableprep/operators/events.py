@@ -91,12 +91,30 @@ def version_history(deduped: DataFrame) -> DataFrame:
     """One row per uploaded generation with the interval in which it was current.
 
     A version ends at the next finalize or delete of the same object, in
-    (event_time, generation) order. ``lead`` over an object's events needs
-    only the next row, so the window keeps no whole group in memory.
+    (event_time, generation, event_id) order.
+
+    The next event is found per (object, hour of event_time), not per object,
+    so one object that carries a large share of all events is spread over
+    many window partitions instead of one task. The last event of an hour
+    takes the earliest event time of the object's next non-empty hour; that
+    fix-up runs over one row per (object, hour), which stays small however
+    many events an object has.
     """
-    marks = deduped.where(F.col("event_type").isin(FINALIZE, DELETE))
-    w = Window.partitionBy(*OBJECT_KEY).orderBy("event_time", "generation", "event_id")
-    marks = marks.withColumn("valid_to", F.lead("event_time").over(w))
+    order = ["event_time", "generation", "event_id"]
+    marks = (
+        deduped.where(F.col("event_type").isin(FINALIZE, DELETE))
+        .withColumn("_hour", F.date_trunc("hour", "event_time"))
+    )
+    hours = marks.groupBy(*OBJECT_KEY, "_hour").agg(F.min("event_time").alias("_first"))
+    in_hour = Window.partitionBy(*OBJECT_KEY, "_hour").orderBy(*order)
+    marks = marks.withColumn("_next", F.lead("event_time").over(in_hour))
+    by_hour = Window.partitionBy(*OBJECT_KEY).orderBy("_hour")
+    hours = hours.select(
+        *OBJECT_KEY, "_hour", F.lead("_first").over(by_hour).alias("_next_hour_first")
+    )
+    marks = marks.join(hours, [*OBJECT_KEY, "_hour"]).withColumn(
+        "valid_to", F.coalesce("_next", "_next_hour_first")
+    )
     finals = marks.where(F.col("event_type") == FINALIZE)
     return (
         finals.groupBy(*OBJECT_KEY, "generation")

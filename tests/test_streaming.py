@@ -89,6 +89,38 @@ def test_version_history(spark):
     assert hist[2].valid_to == _ts(12, 0) and not hist[2].is_current
 
 
+def test_version_history_hot_object_across_hours(spark):
+    # Made-up notifications: one object rewritten many times over several
+    # hours (with empty hours between), ties on event_time, deletes, and a
+    # second object; the result must equal a per-object walk in order.
+    rows = []
+    for i in range(120):
+        t = dt.datetime(2026, 3, 1, 0, 0) + dt.timedelta(minutes=17 * i + (i % 3))
+        if 40 <= i < 60:
+            t += dt.timedelta(hours=5)
+        kind = "OBJECT_DELETE" if i % 11 == 10 else "OBJECT_FINALIZE"
+        rows.append((f"h{i}", kind, "b", "hot.csv", i // 2, 10 + i, "text/csv", t, t))
+        if i % 7 == 0:
+            rows.append((f"t{i}", "OBJECT_FINALIZE", "b", "hot.csv", 1000 + i, 1, "text/csv", t, t))
+    for i in range(5):
+        t = dt.datetime(2026, 3, 1, 3 * i, 59, 59)
+        rows.append((f"c{i}", "OBJECT_FINALIZE", "b", "cold.csv", i, 5, "text/csv", t, t))
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    got = {(r.object_name, r.generation): (r.valid_from, r.valid_to, r.is_current)
+           for r in E.version_history(E.dedupe_events(events)).collect()}
+
+    expected = {}
+    for name in ("hot.csv", "cold.csv"):
+        marks = sorted((r[7], r[4], r[0], r[1]) for r in rows if r[3] == name)
+        for k, (t, gen, _, kind) in enumerate(marks):
+            if kind != "OBJECT_FINALIZE":
+                continue
+            nxt = marks[k + 1][0] if k + 1 < len(marks) else None
+            if (name, gen) not in expected or t < expected[(name, gen)][0]:
+                expected[(name, gen)] = (t, nxt, nxt is None)
+    assert got == expected
+
+
 def test_mask_stream_resumes(spark, scratch):
     rows = [(i, f"n{i}", None if i % 5 == 0 else str(1000000000 + i * 7)) for i in range(60)]
     df = spark.createDataFrame(rows, "id bigint, name string, phone_number string")
