@@ -52,6 +52,38 @@ SELECT id, name, {MASK_SQL} AS phone_number, email, region_key, year, created_at
 """
 
 
+SYNTHETIC_SEED = 7
+
+
+def synthetic_contacts_then_mask(spark: SparkSession, folder: str, seed: int = SYNTHETIC_SEED) -> DataFrame:
+    """A synthetic stand-in as large as the contact dataset, generated and then masked.
+
+    As many contacts as the dataset holds get ids 1 to n, template names and
+    emails, and seeded ten-digit phones; the raw copy is written, the mask job
+    runs over it, and the masked copy is read back. Only the row count of the
+    real dataset reaches the driver.
+    """
+    from tableprep.plans.jobs import generate_then_mask
+
+    n = contacts(spark, folder).count()
+    raw, masked = new_run_dir(spark, "synthetic"), new_run_dir(spark, "synthetic-masked")
+    generate_then_mask(spark, raw, masked, n=n, seed=seed)
+    return spark.read.parquet(masked)
+
+
+SYNTHETIC_CONTACTS_THEN_MASK_SQL = f"""
+WITH ids AS (SELECT i AS id FROM range(1, (SELECT count(*) FROM contacts) + 1) t(i)),
+gen AS (
+  SELECT id, 'Person_' || id AS name,
+         CAST(('0x' || substr(md5('{SYNTHETIC_SEED}:' || id), 1, 15))::BIGINT % 8999999999 + 1000000000 AS VARCHAR)
+           AS phone_number,
+         'person_' || id || '@example.com' AS email
+  FROM ids
+)
+SELECT id, name, {MASK_SQL} AS phone_number, email FROM gen
+"""
+
+
 def mask_if_present_copy(spark: SparkSession, folder: str) -> DataFrame:
     """The mask job on a dataset with no phone_number column: a warned copy."""
     from tableprep.plans.jobs import mask_dataset
