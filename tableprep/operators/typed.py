@@ -116,3 +116,47 @@ def required_violations(df: DataFrame, required: list[str], key: str = "id") ->
     """
     checks = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
     return df.select(key, F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("column_name"))
+
+
+def column_errors(lines: DataFrame, columns: list[Column], sep: str = ",") -> DataFrame:
+    """Per declared column: how many non-first lines would fail it, and how.
+
+    For each column, in field order: ``lines`` checked, ``missing`` (the line
+    has too few fields to reach the column), ``bad_value`` (the field is there
+    but its text does not match the type) and ``required_null`` (a REQUIRED
+    numeric column whose field is empty, so its value would be null). Unlike
+    the load's single first reason, every column is judged on every line.
+
+    One pass with a global aggregate: each task keeps a few counters, so the
+    shuffle carries one row per task, whatever the input size.
+    """
+    fields = split_fields("value", sep)
+    parsed = skip_first_lines(lines).select(
+        F.size(fields).alias("_n"),
+        *[strip_whitespace(F.get(fields, i)).alias(f"_f{i}") for i in range(len(columns))],
+    )
+    aggs = [F.count(F.lit(1)).alias("_lines")]
+    for i, col in enumerate(columns):
+        field = F.col(f"_f{i}")
+        present = F.col("_n") > i
+        _, ok = _typed(field, col)
+        empty_required = F.lit(col.required and col.type != "STRING") & (field == "")
+        aggs += [
+            F.count_if(~present).alias(f"_m{i}"),
+            F.count_if(present & ~ok).alias(f"_b{i}"),
+            F.count_if(present & empty_required).alias(f"_r{i}"),
+        ]
+    per_column = [
+        F.struct(
+            F.lit(i + 1).alias("field_no"),
+            F.lit(col.name).alias("column_name"),
+            F.lit(col.type).alias("column_type"),
+            F.lit(col.mode).alias("mode"),
+            F.col("_lines").alias("lines"),
+            F.col(f"_m{i}").alias("missing"),
+            F.col(f"_b{i}").alias("bad_value"),
+            F.col(f"_r{i}").alias("required_null"),
+        )
+        for i, col in enumerate(columns)
+    ]
+    return parsed.agg(*aggs).select(F.inline(F.array(*per_column)))

@@ -419,6 +419,34 @@ FROM ({_MEASURES_SQL}) WHERE reason IS NULL
 LOAD_TYPED_REJECTS_SQL = f"SELECT file_path, line_no, value, reason FROM ({_MEASURES_SQL}) WHERE reason IS NOT NULL"
 
 
+def typed_load_errors_per_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Per declared column of the measures target: lines that would fail it.
+
+    Counts missing fields, values that do not match the column's type and
+    empty values in REQUIRED numeric columns, column by column, so a schema
+    change can be judged before anything is loaded.
+    """
+    from tableprep.operators.typed import column_errors, declared_schema
+
+    columns = declared_schema(read_table(spark, folder, "load_columns"), "measures")
+    lines = csv_lines(spark, folder).where(F.col("file_path").startswith("incoming/measures/"))
+    return column_errors(lines, columns)
+
+
+TYPED_LOAD_ERRORS_PER_COLUMN_SQL = f"""
+WITH m AS ({_MEASURES_SQL})
+SELECT 1 AS field_no, 'code' AS column_name, 'STRING' AS column_type, 'REQUIRED' AS mode, count(*) AS lines,
+       count(*) FILTER (WHERE n < 1) AS missing, 0::BIGINT AS bad_value, 0::BIGINT AS required_null FROM m
+UNION ALL
+SELECT 2, 'quantity', 'INTEGER', 'NULLABLE', count(*), count(*) FILTER (WHERE n < 2),
+       count(*) FILTER (WHERE n >= 2 AND q <> '' AND NOT (regexp_full_match(q, {_INT})
+                        AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807)), 0 FROM m
+UNION ALL
+SELECT 3, 'price', 'FLOAT', 'NULLABLE', count(*), count(*) FILTER (WHERE n < 3),
+       count(*) FILTER (WHERE n >= 3 AND p <> '' AND NOT regexp_full_match(p, {_DEC})), 0 FROM m
+"""
+
+
 # ---------------------------------------------------------------- scheduled loads
 
 DEFAULT_MARK = "2026-04-01 00:00:00"

@@ -102,6 +102,76 @@ GROUP BY 1, 2
 """
 
 
+def notification_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of publish time: notifications received, distinct messages,
+    redelivered copies and their share of what was received.
+
+    Copies of a message are identical rows, so they share a publish hour.
+    Counting per (hour, event_id) first collapses a much-redelivered message
+    on the map side before any shuffle; the hourly totals come from that.
+    """
+    hour = F.date_trunc("hour", "publish_time").cast("timestamp_ntz").alias("hour")
+    per_message = (
+        upload_events(spark, folder)
+        .groupBy(hour, "event_id")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    return (
+        per_message.groupBy("hour")
+        .agg(F.sum("copies").alias("received"), F.count(F.lit(1)).alias("messages"))
+        .withColumn("redelivered", F.col("received") - F.col("messages"))
+        .withColumn("redelivered_share", F.col("redelivered") / F.col("received"))
+    )
+
+
+NOTIFICATION_REDELIVERY_RATE_SQL = """
+SELECT date_trunc('hour', publish_time) AS hour, count(*) AS received, count(DISTINCT event_id) AS messages,
+       count(*) - count(DISTINCT event_id) AS redelivered,
+       (count(*) - count(DISTINCT event_id)) / count(*) AS redelivered_share
+FROM upload_events GROUP BY 1
+"""
+
+
+def file_to_notification_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: its modification time, the first finalize notification
+    of the same object, and the delay between them in milliseconds.
+
+    Files no notification announced keep null notification columns. Both
+    sides are reduced to one row per file or object before the join, so a
+    file with many lines or an object with many events adds no skew.
+    """
+    first = (
+        upload_events(spark, folder)
+        .where(F.col("event_type") == E.FINALIZE)
+        .groupBy(F.col("object_name").alias("file_path"))
+        .agg(
+            F.min("event_time").alias("first_event_time"),
+            F.min("publish_time").alias("first_publish_time"),
+        )
+    )
+    return (
+        _files(spark, folder)
+        .join(first, "file_path", "left")
+        .select(
+            "file_path",
+            "file_modified",
+            "first_event_time",
+            "first_publish_time",
+            F.expr("timestampdiff(MILLISECOND, file_modified, first_publish_time)").alias("lag_ms"),
+        )
+    )
+
+
+FILE_TO_NOTIFICATION_LAG_SQL = """
+SELECT f.file_path, f.file_modified, e.first_event_time, e.first_publish_time,
+       CAST(trunc(date_diff('microsecond', f.file_modified, e.first_publish_time) / 1000) AS BIGINT) AS lag_ms
+FROM (SELECT file_path, max(file_modified) AS file_modified FROM csv_lines GROUP BY file_path) f
+LEFT JOIN (SELECT object_name, min(event_time) AS first_event_time, min(publish_time) AS first_publish_time
+           FROM upload_events WHERE event_type = 'OBJECT_FINALIZE' GROUP BY object_name) e
+  ON e.object_name = f.file_path
+"""
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landing file: its line count and modification time."""
     return read_table(spark, folder, "csv_lines").groupBy("file_path").agg(
