@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +77,14 @@ mask_phone_row = F.udf(mask_value, StringType())
 
 
 def _mask_batch(s: pd.Series) -> pd.Series:
-    out = pd.Series([None] * len(s), index=s.index, dtype=object)
-    keep = s.notna() & (s != "")
-    if keep.any():
-        v = s[keep].astype(str)
-        out[keep] = v.str[0] + MASK_STARS + v.str[-1]
-    return out
+    # Arrow kernels slice by code point over the whole batch, with no Python
+    # loop per value.
+    values = pa.Array.from_pandas(s, type=pa.string())
+    keep = pc.fill_null(pc.greater(pc.utf8_length(values), 0), False)
+    masked = pc.binary_join_element_wise(
+        pc.utf8_slice_codeunits(values, 0, 1), MASK_STARS, pc.utf8_slice_codeunits(values, -1), ""
+    )
+    return pc.if_else(keep, masked, pa.scalar(None, pa.string())).to_pandas()
 
 
 mask_phone_batch = F.pandas_udf(_mask_batch, StringType())

@@ -68,6 +68,12 @@ def test_batch_mask_has_no_length_test(spark):
     assert got == ["1********9", "0********0", None, None, "9********0"]
 
 
+def test_batch_mask_counts_code_points(spark):
+    df = spark.createDataFrame([("é1234567890ü",), ("😀",), (" x ",)], "p string")
+    got = [r.m for r in df.select(mask_phone_batch("p").alias("m")).collect()]
+    assert got == ["é********ü", "😀********😀", " ******** "]
+
+
 def test_batch_mask_all_empty_batch(spark):
     df = spark.createDataFrame([("",), ("",)], "p string")
     assert [r.m for r in df.select(mask_phone_batch("p").alias("m")).collect()] == [None, None]
