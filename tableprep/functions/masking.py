@@ -87,3 +87,34 @@ def mask_value(value):
     if len(text) < MASKED_LENGTH:
         return text
     return text[0] + MASK_STARS + text[-1]
+
+
+# Characters a written phone number may carry besides digits.
+PHONE_PUNCTUATION = " +-()."
+
+
+def phone_shape(c: Column | str) -> Column:
+    """How a phone value is written: 'empty' (null or ''), 'digits' (ASCII
+    digits only), 'punctuated' (digits with any of space + - ( ) .) or 'other'."""
+    c = F.col(c) if isinstance(c, str) else c
+    punct = "".join("\\" + ch for ch in PHONE_PUNCTUATION)
+    return (
+        F.when(c.isNull() | (c == ""), F.lit("empty"))
+        .when(c.rlike(r"^[0-9]+\z"), F.lit("digits"))
+        .when(c.rlike(rf"^[0-9{punct}]+\z") & c.rlike("[0-9]"), F.lit("punctuated"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def length_bucket(c: Column | str) -> Column:
+    """Length in code points, bucketed around the mask's ten-character limit:
+    'none', '1-9', '10', '11-15' or '16+'."""
+    c = F.col(c) if isinstance(c, str) else c
+    n = F.length(c)
+    return (
+        F.when(c.isNull() | (n == 0), F.lit("none"))
+        .when(n < MASKED_LENGTH, F.lit("1-9"))
+        .when(n == MASKED_LENGTH, F.lit("10"))
+        .when(n <= 15, F.lit("11-15"))
+        .otherwise(F.lit("16+"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.functions.masking import mask_outcome, mask_phone
+from tableprep.functions.masking import is_masked_value, length_bucket, mask_outcome, mask_phone, phone_shape
 from tableprep.operators import dedupe, layout, lookup
 from tableprep.operators.masking import mask_column, mask_if_present, verify_masked
 from tableprep.sources.files import schema_report
@@ -170,6 +170,80 @@ def mask_and_partition_by_year(spark: SparkSession, folder: str, year: int = 202
 MASK_AND_PARTITION_BY_YEAR_SQL = f"SELECT * FROM ({MASK_CONTACTS_DATASET_SQL}) WHERE year = 2024"
 
 
+def phone_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region key: contacts by how their phone is written, its length
+    bucket and what the mask does with it.
+
+    Shows, before masking, which values the mask will null, leave readable
+    (shorter than ten code points) or cut down, and which are not plain
+    digits. One grouped aggregate: a region holding a third of all contacts
+    is reduced on the map side to a few rows per task before the shuffle.
+    """
+    phone = F.col("phone_number")
+    return contacts(spark, folder).groupBy(
+        "region_key",
+        phone_shape(phone).alias("shape"),
+        length_bucket(phone).alias("length_bucket"),
+        mask_outcome(phone).alias("outcome"),
+    ).agg(F.count(F.lit(1)).alias("contacts"))
+
+
+PHONE_SHAPE_PROFILE_SQL = r"""
+SELECT region_key,
+       CASE WHEN phone_number IS NULL OR phone_number = '' THEN 'empty'
+            WHEN regexp_full_match(phone_number, '[0-9]+') THEN 'digits'
+            WHEN regexp_full_match(phone_number, '[0-9 +\-().]+') AND regexp_matches(phone_number, '[0-9]')
+              THEN 'punctuated'
+            ELSE 'other' END AS shape,
+       CASE WHEN phone_number IS NULL OR length(phone_number) = 0 THEN 'none'
+            WHEN length(phone_number) < 10 THEN '1-9'
+            WHEN length(phone_number) = 10 THEN '10'
+            WHEN length(phone_number) <= 15 THEN '11-15' ELSE '16+' END AS length_bucket,
+       CASE WHEN phone_number IS NULL OR phone_number = '' THEN 'nulled'
+            WHEN length(phone_number) < 10 THEN 'kept_short' ELSE 'masked' END AS outcome,
+       count(*) AS contacts
+FROM contacts GROUP BY ALL
+"""
+
+
+def rows_per_region_after_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the shareable extract partitioned by year, then count it back.
+
+    The extract is the masked contacts joined to their region name; it is
+    written as Parquet partitioned by ``year`` and read back from the written
+    files, which is the check a consumer runs after each delivery. Per region
+    name and year: rows, phones masked, phones kept short and null phones.
+    """
+    regions = region_codes(spark, folder).select("region_key", "region_name", "country_code")
+    extract = lookup.lookup_join(mask_column(contacts(spark, folder)), regions, "region_key").select(
+        "id", "name", "phone_number", "email", "region_key", "region_name", "country_code", "year"
+    )
+    out = new_run_dir(spark, "extract")
+    write_parquet(extract, out, partition_by=["year"], inputs=[table_path(folder, "contacts")])
+    back = spark.read.parquet(out)
+    phone = F.col("phone_number")
+    return back.groupBy("region_name", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_masked_value(phone)).alias("masked_phones"),
+        F.count_if(phone.isNotNull() & ~is_masked_value(phone)).alias("short_phones"),
+        F.count_if(phone.isNull()).alias("null_phones"),
+    )
+
+
+ROWS_PER_REGION_AFTER_MASK_SQL = f"""
+WITH x AS (
+  SELECT r.region_name, c.year, {MASK_SQL.replace('phone_number', 'c.phone_number')} AS phone
+  FROM contacts c JOIN region_codes r ON c.region_key = r.region_key
+)
+SELECT region_name, CAST(year AS INTEGER) AS year, count(*) AS rows,
+       count(*) FILTER (WHERE length(phone) = 10 AND substr(phone, 2, 8) = '********') AS masked_phones,
+       count(*) FILTER (WHERE phone IS NOT NULL AND NOT (length(phone) = 10 AND substr(phone, 2, 8) = '********'))
+         AS short_phones,
+       count(*) FILTER (WHERE phone IS NULL) AS null_phones
+FROM x GROUP BY 1, 2
+"""
+
+
 def mask_then_join_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Masked contacts with their region name and country code."""
     regions = region_codes(spark, folder).select("region_key", "region_name", "country_code")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.functions.hooks import mask_phone_batch, mask_phone_row
-from tableprep.functions.masking import mask_phone, mask_value
+from tableprep.functions.masking import length_bucket, mask_phone, mask_value, phone_shape
 from tableprep.functions.text import WHITESPACE, WHITESPACE_CODE_POINTS, split_fields, strip_whitespace
 from tableprep.operators import lines as L
 from tableprep.operators.typed import Column, accepted, rejected, typed_load
@@ -161,3 +161,20 @@ def test_typed_load_cases(spark):
     for i, (_, e) in enumerate(TYPED_CASES):
         if isinstance(e, str):
             assert bad[i + 2] == e
+
+
+def test_phone_shape_and_length_bucket(spark):
+    rows = [
+        (None, "empty", "none"),
+        ("", "empty", "none"),
+        ("123456789", "digits", "1-9"),
+        ("9876543210", "digits", "10"),
+        ("9876543210\n", "other", "11-15"),
+        ("+1 (555) 010-9999", "punctuated", "16+"),
+        ("(-)", "other", "1-9"),
+        ("٩٨٧٦٥٤٣٢١٠", "other", "10"),
+        ("555.010.9999", "punctuated", "11-15"),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "p string")
+    got = df.select(phone_shape("p").alias("s"), length_bucket("p").alias("b")).collect()
+    assert [(r.s, r.b) for r in got] == [(s, b) for _, s, b in rows]
