@@ -157,5 +157,5 @@ def test_load_and_triggered_streams_resume(spark, scratch):
     for arrive in _arrive(events, esrc, 2):
         arrive()
         S.run_triggered_load(parquet_stream(spark, esrc, events.schema), lines, f"{scratch}/tl", f"{scratch}/ck_tl")
-    got = S.read_sink(spark, f"{scratch}/tl", S.triggered_load_stream(parquet_stream(spark, esrc, events.schema), lines).schema)
+    got = S.read_batches(spark, f"{scratch}/tl", S.triggered_load_stream(parquet_stream(spark, esrc, events.schema), lines).schema)
     assert sorted((r.generation, r.id) for r in got.collect()) == [(1, "1"), (2, "1")]
