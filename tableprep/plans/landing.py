@@ -236,6 +236,33 @@ FROM ({_STATUS_SQL}) GROUP BY ALL
 """
 
 
+def field_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target folder and number of comma-separated fields: files and lines.
+
+    Data lines only (each file's first line is skipped by position). A folder
+    whose lines suddenly carry another field count points to a changed
+    delimiter or layout before the loader starts rejecting. Lines are counted
+    per (folder, fields, file) first, with map-side combining, so a large file
+    adds one row per task to the shuffle; the second step counts files.
+    """
+    lines = L.skip_first_lines(csv_lines(spark, folder))
+    per_file = lines.groupBy(
+        folder_of("file_path").alias("folder"),
+        F.size(split_fields("value")).alias("fields"),
+        "file_path",
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    return per_file.groupBy("folder", "fields").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines")
+    )
+
+
+FIELD_COUNT_PROFILE_SQL = f"""
+SELECT {FOLDER} AS folder, CAST(len(string_split(value, ',')) AS INTEGER) AS fields,
+       count(DISTINCT file_path) AS files, count(*) AS lines
+FROM csv_lines WHERE line_no <> 1 GROUP BY ALL
+"""
+
+
 def expected_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared table: its header line, the column names by position."""
     cols = read_table(spark, folder, "load_columns").select("table_name", "position", "column_name").distinct()
