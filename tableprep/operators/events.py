@@ -170,3 +170,60 @@ def hourly_uploads(deduped: DataFrame, allowed_lateness_seconds: int = 3600) ->
         .groupBy("window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("uploads"), F.sum("size_bytes").alias("bytes"))
     )
+
+
+# Generations are commonly microsecond timestamps, so an hour of them per
+# bucket. Any width gives the same result; it only sets how far the versions
+# of one object are spread over window partitions.
+GENERATION_BUCKET = 3_600_000_000
+
+
+def previous_in_order(
+    df: DataFrame, keys: list[str], order: str, values: list[str], bucket_width: int
+) -> DataFrame:
+    """Add ``previous_<order>`` and ``previous_<value>``: the row before, by
+    ``order`` within ``keys`` (``order`` unique per key, never null).
+
+    The window runs per (key, order bucket) of ``bucket_width``, so a key with
+    a large share of all rows is spread over many tasks. The first row of a
+    bucket takes the last row of the key's previous non-empty bucket, from one
+    row per (key, bucket).
+    """
+    b = F.floor(F.col(order) / F.lit(bucket_width)).alias("_b")
+    df = df.withColumn("_b", b)
+    last = F.struct(F.col(order), *[F.col(v) for v in values])
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(order)
+    df = df.withColumn("_prev", F.lag(last).over(in_bucket))
+    by_bucket = Window.partitionBy(*keys).orderBy("_b")
+    buckets = (
+        df.groupBy(*keys, "_b")
+        .agg(F.max(last).alias("_last"))
+        .select(*keys, "_b", F.lag("_last").over(by_bucket).alias("_before"))
+    )
+    prev = F.coalesce("_prev", "_before")
+    return (
+        df.join(buckets, [*keys, "_b"])
+        .withColumn(f"previous_{order}", prev[order])
+        .select(
+            *[c for c in df.columns if c not in ("_b", "_prev")],
+            f"previous_{order}",
+            *[prev[v].alias(f"previous_{v}") for v in values],
+        )
+    )
+
+
+def size_changes(deduped: DataFrame, bucket_width: int = GENERATION_BUCKET) -> DataFrame:
+    """One row per uploaded generation: its size and the change from the
+    previous generation of the same object.
+
+    A generation's size and time come from its earliest finalize notification
+    (the larger size if several share that time; null only when all are).
+    """
+    finals = deduped.where(F.col("event_type") == FINALIZE)
+    since_epoch = F.expr("timestampdiff(MICROSECOND, event_time, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    versions = finals.groupBy(*OBJECT_KEY, "generation").agg(
+        F.max(F.struct(since_epoch.alias("t"), "size_bytes", "event_time")).alias("_f")
+    ).select(*OBJECT_KEY, "generation", "_f.event_time", "_f.size_bytes")
+    return previous_in_order(versions, OBJECT_KEY, "generation", ["size_bytes"], bucket_width).withColumn(
+        "size_change", F.col("size_bytes") - F.col("previous_size_bytes")
+    )

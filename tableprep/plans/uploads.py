@@ -75,6 +75,27 @@ WHERE event_type = 'OBJECT_FINALIZE'
 """
 
 
+def object_size_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every uploaded generation with its size and the change from the
+    object's previous generation, to spot truncated or doubled rewrites."""
+    return E.size_changes(deduped(spark, folder))
+
+
+OBJECT_SIZE_CHANGES_SQL = f"""
+WITH f AS (SELECT bucket, object_name, generation, event_time, size_bytes
+           FROM ({DEDUPED_SQL}) WHERE event_type = 'OBJECT_FINALIZE'),
+first AS (SELECT bucket, object_name, generation, min(event_time) AS event_time FROM f GROUP BY ALL),
+v AS (SELECT first.bucket, first.object_name, first.generation, first.event_time, max(f.size_bytes) AS size_bytes
+      FROM first JOIN f ON f.bucket = first.bucket AND f.object_name = first.object_name
+                       AND f.generation = first.generation AND f.event_time = first.event_time
+      GROUP BY ALL)
+SELECT bucket, object_name, generation, event_time, size_bytes,
+       lag(generation) OVER w AS previous_generation, lag(size_bytes) OVER w AS previous_size_bytes,
+       size_bytes - lag(size_bytes) OVER w AS size_change
+FROM v WINDOW w AS (PARTITION BY bucket, object_name ORDER BY generation)
+"""
+
+
 def rewritten_files(spark: SparkSession, folder: str) -> DataFrame:
     """Objects uploaded with two or more generations."""
     return E.rewritten_objects(deduped(spark, folder))

@@ -121,6 +121,46 @@ def test_version_history_hot_object_across_hours(spark):
     assert got == expected
 
 
+def test_size_changes_hot_object_any_bucket_width(spark):
+    rows = []
+    t0 = dt.datetime(2026, 2, 1)
+    for i in range(300):
+        gen = 1000 + i * i
+        size = None if i % 37 == 5 else (i * 7919) % 500
+        t = t0 + dt.timedelta(minutes=i)
+        rows.append((f"h{i}", "OBJECT_FINALIZE", "b", "hot.csv", gen, size, "text/csv", t, t))
+        if i % 9 == 0:
+            # a second notification of the same generation, later and larger
+            later = t + dt.timedelta(seconds=1)
+            rows.append((f"h{i}x", "OBJECT_FINALIZE", "b", "hot.csv", gen, 10_000, "text/csv", later, later))
+        if i % 13 == 0:
+            rows.append((f"d{i}", "OBJECT_DELETE", "b", "hot.csv", gen, None, None, t, t))
+    for i in range(3):
+        t = t0 + dt.timedelta(days=i)
+        rows.append((f"c{i}", "OBJECT_FINALIZE", "b", "cold.csv", 5 + i, 100 * i, "text/csv", t, t))
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+
+    expected = {}
+    for name in ("hot.csv", "cold.csv"):
+        firsts = {}
+        for r in rows:
+            if r[3] == name and r[1] == "OBJECT_FINALIZE" and (r[4] not in firsts or r[7] < firsts[r[4]][0]):
+                firsts[r[4]] = (r[7], r[5])
+        prev = None
+        for gen in sorted(firsts):
+            size = firsts[gen][1]
+            change = None if prev is None or size is None or prev[1] is None else size - prev[1]
+            expected[(name, gen)] = (size, prev and prev[0], prev and prev[1], change)
+            prev = (gen, size)
+
+    for width in (1, 50, 7_000, 10**12):
+        got = {
+            (r.object_name, r.generation): (r.size_bytes, r.previous_generation, r.previous_size_bytes, r.size_change)
+            for r in E.size_changes(E.dedupe_events(events), bucket_width=width).collect()
+        }
+        assert got == expected, width
+
+
 def test_mask_stream_resumes(spark, scratch):
     rows = [(i, f"n{i}", None if i % 5 == 0 else str(1000000000 + i * 7)) for i in range(60)]
     df = spark.createDataFrame(rows, "id bigint, name string, phone_number string")
