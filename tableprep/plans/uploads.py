@@ -96,6 +96,28 @@ FROM v WINDOW w AS (PARTITION BY bucket, object_name ORDER BY generation)
 """
 
 
+def stale_landing_objects(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Landing objects nobody replaced or removed: they still exist, and their
+    last finalize is more than ``days`` days before the newest notification."""
+    return E.stale_objects(deduped(spark, folder), days)
+
+
+STALE_LANDING_OBJECTS_SQL = f"""
+WITH d AS ({DEDUPED_SQL}),
+s AS (SELECT bucket, object_name,
+             arg_max(event_type, (event_time, generation, event_id)) AS last_event_type,
+             arg_max(generation, (event_time, generation, event_id)) AS generation,
+             arg_max_null(size_bytes, (event_time, generation, event_id)) AS size_bytes,
+             max(event_time) FILTER (WHERE event_type = 'OBJECT_FINALIZE') AS last_finalize
+      FROM d GROUP BY bucket, object_name),
+m AS (SELECT max(event_time) AS newest FROM d)
+SELECT bucket, object_name, generation, size_bytes, last_finalize,
+       CAST(trunc(date_diff('microsecond', last_finalize, newest) / 86400000000) AS BIGINT) AS idle_days
+FROM s, m
+WHERE last_event_type <> 'OBJECT_DELETE' AND last_finalize < newest - INTERVAL 30 DAY
+"""
+
+
 def rewritten_files(spark: SparkSession, folder: str) -> DataFrame:
     """Objects uploaded with two or more generations."""
     return E.rewritten_objects(deduped(spark, folder))
