@@ -429,11 +429,11 @@ def load_typed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 _INT = r"'^[+-]?[0-9]+$'"
 _DEC = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _MEASURES_SQL = f"""
-SELECT file_path, line_no, value, n, c, q, p,
+SELECT file_path, line_no, value, file_modified, n, c, q, p,
        CASE WHEN n < 3 THEN 'too_few_fields'
             WHEN q <> '' AND NOT (regexp_full_match(q, {_INT}) AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807) THEN 'bad_integer'
             WHEN p <> '' AND NOT regexp_full_match(p, {_DEC}) THEN 'bad_float' END AS reason
-FROM (SELECT file_path, line_no, value, len(f) AS n, {strip('f[1]')} AS c, {strip('f[2]')} AS q, {strip('f[3]')} AS p
+FROM (SELECT file_path, line_no, value, file_modified, len(f) AS n, {strip('f[1]')} AS c, {strip('f[2]')} AS q, {strip('f[3]')} AS p
       FROM (SELECT *, string_split(value, ',') AS f FROM csv_lines
             WHERE line_no <> 1 AND starts_with(file_path, 'incoming/measures/')))
 """
@@ -446,6 +446,49 @@ FROM ({_MEASURES_SQL}) WHERE reason IS NULL
 LOAD_TYPED_REJECTS_SQL = f"SELECT file_path, line_no, value, reason FROM ({_MEASURES_SQL}) WHERE reason IS NOT NULL"
 
 
+def rejects_per_reason_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per modification day, target folder, load and reason: rejected lines and files.
+
+    Both loads are counted. The string load (every landing file; reason
+    too_few_fields) and the typed load of the measures target (first failing
+    reason per line) are one union, so a measures line with too few fields
+    shows up under both loads. Lines are counted per file first, with
+    map-side combining, and the second step counts files.
+    """
+    from tableprep.operators.typed import declared_schema, typed_load
+
+    lines = csv_lines(spark, folder)
+    day = F.to_date("file_modified").alias("day")
+    where = folder_of("file_path").alias("folder")
+    string = L.skip_first_lines(lines).where(F.size(split_fields("value")) < 3).select(
+        day, where, F.lit("string").alias("load"), F.lit(L.TOO_FEW_FIELDS).alias("reason"), "file_path"
+    )
+    columns = declared_schema(read_table(spark, folder, "load_columns"), "measures")
+    measures = lines.where(F.col("file_path").startswith("incoming/measures/"))
+    typed = (
+        typed_load(measures, columns, keep=("file_path", "file_modified"))
+        .where(F.col("reason").isNotNull())
+        .select(day, where, F.lit("typed").alias("load"), "reason", "file_path")
+    )
+    per_file = string.unionByName(typed).groupBy("day", "folder", "load", "reason", "file_path").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return per_file.groupBy("day", "folder", "load", "reason").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines")
+    )
+
+
+REJECTS_PER_REASON_PER_DAY_SQL = f"""
+WITH s AS (SELECT file_modified, file_path, 'string' AS load, 'too_few_fields' AS reason FROM csv_lines
+           WHERE line_no <> 1 AND len(string_split(value, ',')) < 3),
+t AS (SELECT file_modified, file_path, 'typed' AS load, reason FROM ({_MEASURES_SQL}) WHERE reason IS NOT NULL),
+u AS (SELECT * FROM s UNION ALL SELECT * FROM t)
+SELECT CAST(file_modified AS DATE) AS day, {FOLDER} AS folder, load, reason,
+       count(DISTINCT file_path) AS files, count(*) AS lines
+FROM u GROUP BY ALL
+"""
+
+
 def typed_load_errors_per_column(spark: SparkSession, folder: str) -> DataFrame:
     """Per declared column of the measures target: lines that would fail it.
 
