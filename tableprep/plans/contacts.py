@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.functions.masking import is_masked_value, length_bucket, mask_outcome, mask_phone, phone_shape
+from tableprep.functions.masking import is_masked_value, length_bucket, mask_outcome, phone_shape
 from tableprep.operators import dedupe, layout, lookup
-from tableprep.operators.masking import mask_column, mask_if_present, verify_masked
+from tableprep.operators.masking import mask_column, verify_masked
 from tableprep.sources.files import schema_report
 from tableprep.sources.sinks import write_parquet
 from tableprep.sources.tables import read_table, table_path
