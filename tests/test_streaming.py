@@ -161,6 +161,31 @@ def test_size_changes_hot_object_any_bucket_width(spark):
         assert got == expected, width
 
 
+def test_stale_objects_edge_rows(spark):
+    day = dt.timedelta(days=1)
+    t0 = dt.datetime(2026, 1, 1)
+    newest = t0 + 100 * day
+
+    def ev(i, kind, name, gen, size, t):
+        return (f"s{i}", kind, "b", name, gen, size, "text/csv", t, t)
+
+    rows = [
+        ev(1, "OBJECT_FINALIZE", "old.csv", 1, 10, t0),
+        ev(2, "OBJECT_METADATA_UPDATE", "old.csv", 1, 10, t0 + 80 * day),
+        ev(3, "OBJECT_FINALIZE", "gone.csv", 1, 5, t0),
+        ev(4, "OBJECT_DELETE", "gone.csv", 1, None, t0 + 2 * day),
+        ev(5, "OBJECT_METADATA_UPDATE", "never.csv", 3, 7, t0),
+        ev(6, "OBJECT_FINALIZE", "edge.csv", 2, 8, newest - 30 * day),
+        ev(7, "OBJECT_FINALIZE", "edge2.csv", 2, 9, newest - 30 * day - dt.timedelta(seconds=1)),
+        ev(8, "OBJECT_FINALIZE", "fresh.csv", 4, 1, newest),
+    ]
+    rows.append(rows[0])  # a redelivered copy
+    events = spark.createDataFrame(rows, EVENTS_SCHEMA)
+    got = {r.object_name: (r.generation, r.size_bytes, r.idle_days)
+           for r in E.stale_objects(E.dedupe_events(events), days=30).collect()}
+    assert got == {"old.csv": (1, 10, 100), "edge2.csv": (2, 9, 30)}
+
+
 def test_mask_stream_resumes(spark, scratch):
     rows = [(i, f"n{i}", None if i % 5 == 0 else str(1000000000 + i * 7)) for i in range(60)]
     df = spark.createDataFrame(rows, "id bigint, name string, phone_number string")
