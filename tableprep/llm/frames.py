@@ -39,6 +39,10 @@ def fold(key: Column | str, parts: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts, F.lit(0))
 
 
+def _array(values) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values)
+
+
 def per_document(
     df: DataFrame,
     measure: Callable[[Block, pa.RecordBatch], Sequence[np.ndarray]],
@@ -61,8 +65,30 @@ def per_document(
             parts = [measure(b, batch.slice(b.rows.start, b.docs)) for b in blocks(batch.column(len(keep)))]
             if not parts:
                 continue
-            new = [pa.concat_arrays([pa.array(p[i]) for p in parts]) for i in range(len(added))]
+            new = [pa.concat_arrays([_array(p[i]) for p in parts]) for i in range(len(added))]
             columns = batch.columns[: len(keep)] + new
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)
+
+
+def per_entry(
+    df: DataFrame,
+    find: Callable[[Block, pa.RecordBatch], Sequence[np.ndarray]],
+    fields: str,
+    text: str = "text",
+    keep: Iterable[str] = ("doc_id",),
+) -> DataFrame:
+    """Any number of rows from each block of documents: find returns one array per field, all equally long."""
+    keep = list(keep)
+    schema = T.StructType.fromDDL(fields)
+    source = df.select(*keep, F.col(text).alias("\0text"))
+
+    def run(batches):
+        for batch in batches:
+            for block in blocks(batch.column(len(keep))):
+                found = find(block, batch.slice(block.rows.start, block.docs))
+                if len(found[0]):
+                    yield pa.RecordBatch.from_arrays([_array(x) for x in found], names=schema.names)
+
+    return source.mapInArrow(run, schema)
