@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -91,9 +92,12 @@ def incremental_load(
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: str | None) -> str:
+    """The stored mark, or the default where none was ever stored. An unreadable mark is an error."""
     try:
-        stored = spark.read.parquet(mark_path).agg(F.max("mark").alias("m")).first()["m"]
-    except Exception:
+        stored = spark.read.schema("mark string").parquet(mark_path).agg(F.max("mark").alias("m")).first()["m"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is None:
         if default is None:

@@ -530,7 +530,8 @@ def incremental_load_new_files(spark: SparkSession, folder: str, mark: str = DEF
 
     base = new_run_dir(spark, "incremental")
     incremental_load(csv_lines(spark, folder), f"{base}/rows", f"{base}/mark", initial_mark=mark)
-    return spark.read.parquet(f"{base}/rows").select("file_path", "id", "name", "value")
+    schema = "file_path string, id string, name string, value string"
+    return spark.read.schema(schema).parquet(f"{base}/rows").select("file_path", "id", "name", "value")
 
 
 INCREMENTAL_LOAD_NEW_FILES_SQL = f"""

@@ -110,9 +110,13 @@ def append_table(
 ) -> None:
     """Append rows to a named table, creating database and table if absent.
 
+    Columns are matched by name, in whatever order they come; a missing one is
+    an error.
+
     The required check runs inside the write: if any row violates it the job
     fails and the table keeps exactly its earlier rows.
     """
     spark = df.sparkSession
     create_table_if_absent(spark, table, df.schema, required, database_location)
-    guard_required(df, required).write.insertInto(table)
+    columns = [f"`{c}`" for c in spark.table(table).columns]
+    guard_required(df, required).select(*columns).write.insertInto(table)

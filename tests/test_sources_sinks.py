@@ -184,3 +184,30 @@ def test_generated_contacts_unseeded_then_masked(spark, scratch):
     back = spark.read.parquet(f"{scratch}/masked")
     assert back.count() == 100 and back.where(~F.col("phone_number").rlike(r"^[1-9]\*{8}[0-9]$")).count() == 0
     assert masked.columns == raw.columns
+
+
+def test_lines_keep_their_numbers_when_splits_change_before_the_action(spark, scratch):
+    with open(f"{scratch}/lines.txt", "w") as file:
+        file.write("".join(f"{i},x\n" for i in range(1, 20_001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        lines = read_lines(spark, f"{scratch}/lines.txt")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+        rows = lines.select("line_no", "value").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.value) for r in rows) == [(i, f"{i},x") for i in range(1, 20_001)]
+
+
+def test_append_matches_columns_by_name(spark):
+    table = new_table_name("by_name")
+    append_table(spark.createDataFrame([("1", "a")], "id string, name string"), table)
+    append_table(spark.createDataFrame([("b", "2")], "name string, id string"), table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [("1", "a"), ("2", "b")]
+
+
+def test_lookup_csv_reads_doubled_quotes_and_line_ends(spark, scratch):
+    with open(f"{scratch}/lookup.csv", "w") as file:
+        file.write('key,name\n1,"a ""b"" c"\n2,"two\nlines"\n')
+    assert {tuple(r) for r in read_lookup_csv(spark, f"{scratch}/lookup.csv").collect()} == {("1", 'a "b" c'), ("2", "two\nlines")}
