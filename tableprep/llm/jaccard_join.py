@@ -118,6 +118,21 @@ def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return summed.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs (a, b, n_a, n_b) whose sketches already differ in more places than linked sets can."""
+
+    def run(batches):
+        for batch in batches:
+            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(n), SKETCH_BITS // 64) for c in ("sketch_a", "sketch_b"))
+            apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+            yield batch.filter(pa.array(apart * (100 + percent) <= (100 - percent) * n)).select(["a", "b", "n_a", "n_b"])
+
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.mapInArrow(run, "a long, b long, n_a long, n_b long")
+
+
 def _possible_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups that share a key and that sizes and sketches don't rule out.
 
@@ -190,7 +205,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         F.col("c.node").alias("a"), F.col("node").alias("b"), F.col("c.n").alias("n_a"), F.col("n").alias("n_b")
     )
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    links = saved(_linked(star.where(alike).distinct(), parts, percent), "links")
+    likely = _plausible(star.where(alike).distinct(), nodes, percent)
+    links = saved(_linked(likely, parts, percent), "links")
     groups = components(links)
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
