@@ -11,7 +11,6 @@ from tableprep.functions.masking import (
     MASK_STARS,
     mask_outcome,
     mask_phone,
-    mask_phone_no_length_test,
 )
 from tableprep.functions.numbers import is_decimal_text, is_int64_text
 from tableprep.functions.generate import concat_template, random_phone
@@ -25,7 +24,6 @@ __all__ = [
     "MASK_STARS",
     "mask_outcome",
     "mask_phone",
-    "mask_phone_no_length_test",
     "is_decimal_text",
     "is_int64_text",
     "concat_template",

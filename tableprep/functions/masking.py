@@ -54,15 +54,6 @@ def mask_phone(c: Column | str, dtype: DataType | None = None) -> Column:
     )
 
 
-def mask_phone_no_length_test(c: Column | str) -> Column:
-    """The batch-wise variant with no length test: any non-empty value becomes
-    first character, eight stars, last character, so '0' gives '0********0'."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(
-        F.concat(F.substring(c, 1, 1), F.lit(MASK_STARS), F.substring(c, -1, 1))
-    )
-
-
 def mask_outcome(c: Column | str) -> Column:
     """How the mask treats a string value: 'nulled', 'kept_short' or 'masked'."""
     c = F.col(c) if isinstance(c, str) else c

@@ -24,12 +24,3 @@ def is_int64_text(c: Column) -> Column:
 
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_PATTERN)
-
-
-def to_int64(c: Column) -> Column:
-    """'' gives null; other valid text its value; invalid text null."""
-    return F.when(is_int64_text(c), c.try_cast("bigint"))
-
-
-def to_double(c: Column) -> Column:
-    return F.when(is_decimal_text(c), c.try_cast("double"))

@@ -1,8 +1,7 @@
-"""Conversions between wall-clock timestamps (TIMESTAMP_NTZ, read as UTC) and
-instants (TIMESTAMP), independent of the session time zone.
+"""Arithmetic on wall-clock times (TIMESTAMP_NTZ) that no session time zone touches.
 
-Streaming watermarks and windows need instants; the data stores wall-clock
-times. Going through epoch microseconds keeps hour boundaries exact.
+Spark's date_trunc and timestampdiff first read such a time in the session's
+zone, where an hour may be missing or come twice. Interval arithmetic doesn't.
 """
 
 from __future__ import annotations
@@ -10,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+def hour_of(time: Column | str) -> Column:
+    """The start of the hour that a wall-clock time falls in."""
+    time = F.col(time) if isinstance(time, str) else time
+    return time - F.make_dt_interval(mins=F.minute(time), secs=F.extract(F.lit("SECOND"), time))
 
-def ntz_to_instant(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c))
 
-
-def instant_to_ntz(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(_EPOCH_NTZ))
+def elapsed(start: Column | str, end: Column | str, unit: str = "microseconds") -> Column:
+    """Whole units from start to end, fractions cut off; negative if end comes first."""
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    micros = ((end - start).cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    width = {"microseconds": 1, "milliseconds": 1_000, "seconds": 1_000_000, "days": 86_400_000_000}[unit]
+    return micros if width == 1 else ((micros - micros % width) / width).cast("bigint")

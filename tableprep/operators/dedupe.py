@@ -56,18 +56,3 @@ def latest_by_key(
     if versions:
         cols.append(F.col(versions))
     return out.select(*cols).select(*[c for c in df.columns], *([versions] if versions else []))
-
-
-def upsert_latest(
-    current: DataFrame | None,
-    updates: DataFrame,
-    key: str | list[str],
-    order: list[str],
-) -> DataFrame:
-    """Merge ``updates`` into a keyed table: per key, the latest row wins.
-
-    Merging the same updates again changes nothing, because an exact copy of
-    the winning row ties with itself.
-    """
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_by_key(rows, key, order, versions=None, distinct_first=False)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprep.functions.time import elapsed, hour_of
+
 FINALIZE = "OBJECT_FINALIZE"
 DELETE = "OBJECT_DELETE"
 OBJECT_KEY = ["bucket", "object_name"]
@@ -29,7 +31,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 
 def delay_micros(events: DataFrame) -> DataFrame:
     return events.withColumn(
-        "_delay_us", F.expr("timestampdiff(MICROSECOND, event_time, publish_time)")
+        "_delay_us", elapsed("event_time", "publish_time")
     )
 
 
@@ -42,7 +44,7 @@ def late_events(events: DataFrame, allowed_seconds: int = 3600) -> DataFrame:
         "event_type",
         "event_time",
         "publish_time",
-        F.expr("timestampdiff(SECOND, event_time, publish_time)").alias("delay_seconds"),
+        elapsed("event_time", "publish_time", "seconds").alias("delay_seconds"),
     )
 
 
@@ -53,7 +55,7 @@ def delay_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     1/accuracy) and returns values that occur in the data.
     """
     d = dedupe_events(events).withColumn(
-        "delay_ms", F.expr("timestampdiff(MILLISECOND, event_time, publish_time)")
+        "delay_ms", elapsed("event_time", "publish_time", "milliseconds")
     )
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], accuracy)
     return d.groupBy("event_type").agg(
@@ -110,7 +112,7 @@ def version_history(deduped: DataFrame) -> DataFrame:
     order = ["event_time", "generation", "event_id"]
     marks = (
         deduped.where(F.col("event_type").isin(FINALIZE, DELETE))
-        .withColumn("_hour", F.date_trunc("hour", "event_time"))
+        .withColumn("_hour", hour_of("event_time"))
     )
     hours = marks.groupBy(*OBJECT_KEY, "_hour").agg(F.min("event_time").alias("_first"))
     in_hour = Window.partitionBy(*OBJECT_KEY, "_hour").orderBy(*order)
@@ -125,10 +127,7 @@ def version_history(deduped: DataFrame) -> DataFrame:
     finals = marks.where(F.col("event_type") == FINALIZE)
     return (
         finals.groupBy(*OBJECT_KEY, "generation")
-        .agg(
-            F.min(F.struct("event_time", "size_bytes", "valid_to")).alias("_f"),
-            F.max("valid_to").alias("_last_to"),
-        )
+        .agg(F.min(F.struct("event_time", "size_bytes", "valid_to")).alias("_f"))
         .select(
             *OBJECT_KEY,
             "generation",
@@ -165,7 +164,7 @@ def hourly_uploads(deduped: DataFrame, allowed_lateness_seconds: int = 3600) ->
     that allowance would drop them.
     """
     finals = deduped.where(F.col("event_type") == FINALIZE)
-    start = F.date_trunc("hour", "event_time").cast("timestamp_ntz")
+    start = hour_of("event_time")
     w = finals.select(
         start.alias("window_start"), "size_bytes", "publish_time"
     ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
@@ -227,7 +226,7 @@ def size_changes(deduped: DataFrame, bucket_width: int = GENERATION_BUCKET) -> D
     (the larger size if several share that time; null only when all are).
     """
     finals = deduped.where(F.col("event_type") == FINALIZE)
-    since_epoch = F.expr("timestampdiff(MICROSECOND, event_time, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    since_epoch = elapsed("event_time", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     versions = finals.groupBy(*OBJECT_KEY, "generation").agg(
         F.max(F.struct(since_epoch.alias("t"), "size_bytes", "event_time")).alias("_f")
     ).select(*OBJECT_KEY, "generation", "_f.event_time", "_f.size_bytes")
@@ -258,5 +257,5 @@ def stale_objects(deduped: DataFrame, days: int = 30) -> DataFrame:
         F.col("_last.generation").alias("generation"),
         F.col("_last.size_bytes").alias("size_bytes"),
         "last_finalize",
-        F.timestamp_diff("DAY", F.col("last_finalize"), newest).alias("idle_days"),
+        elapsed("last_finalize", newest, "days").alias("idle_days"),
     )

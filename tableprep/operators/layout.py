@@ -17,12 +17,6 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int | None = None) -
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def sample_by_key(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """A repeatable sample that depends only on the key's hash, not on partitioning."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000))
-    return df.where(bucket < int(fraction * 1_000_000))
-
-
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` rows; print them with ``.show(n, truncate=False)``."""
     return df.limit(n)
@@ -37,18 +31,6 @@ def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(partitions or default_partitions(df))
 
 
-def rows_per_partition(df: DataFrame, partitions: int) -> DataFrame:
-    """``partition_id, rows`` for partitions 0 to partitions-1, zero included."""
-    spark = df.sparkSession
-    counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    ids = spark.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
-    return ids.join(counts, "partition_id", "left").select(
-        "partition_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
-
-
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """Persist ``df`` for the block and release it afterwards, even on error."""

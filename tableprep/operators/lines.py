@@ -29,11 +29,6 @@ def skip_first_lines(lines: DataFrame, skip: int = 1) -> DataFrame:
     return lines.where(F.col("line_no") > skip)
 
 
-def with_fields(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Add ``_fields``, the raw split of ``value``."""
-    return lines.withColumn("_fields", split_fields("value", sep))
-
-
 def split_trim(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Every field of every line, each stripped, with the field count."""
     fields = split_fields("value", sep)

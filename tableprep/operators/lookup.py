@@ -1,11 +1,9 @@
 """Joins of a large table to a small lookup table.
 
-The lookup is broadcast only after its size is checked: a bounded count of
-its rows (it reads at most ``max_rows + 1`` rows). Beyond the bound the join
-is left to the planner, which shuffles both sides and, with adaptive
-execution, splits skewed keys. Contacts concentrate on a few keys (one
-region may hold a third of all rows), which a broadcast join absorbs with no
-shuffle of the large side at all.
+No join strategy is forced: Spark broadcasts a lookup whose size in bytes is
+below its threshold, and otherwise shuffles both sides and splits skewed keys.
+Contacts concentrate on a few keys (one region may hold a third of all rows),
+which either way stays spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,27 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
 
 def lookup_join(
     df: DataFrame,
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Equi-join ``df`` to ``lookup`` on shared column(s) ``on``.
 
     Null keys never match and a key listed twice in the lookup yields two
     rows. The key columns come first, then ``df``'s columns, then the lookup's.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_broadcast_rows) else lookup
-    return df.join(side, on, how)
+    return df.join(lookup, on, how)
 
 
 def unmatched_keys(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -44,7 +34,7 @@ def unmatched_keys(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     keys = lookup.select(key).distinct()
-    return counts.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_anti")
+    return counts.join(keys, key, "left_anti")
 
 
 def duplicate_keys(lookup: DataFrame, key: str, value: str) -> DataFrame:

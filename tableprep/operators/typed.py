@@ -55,12 +55,6 @@ def declared_schema(declared: DataFrame, table: str) -> list[Column]:
     return [Column(r.column_name, r.column_type.upper(), r.mode.upper()) for r in rows]
 
 
-def spark_schema(columns: list[Column]) -> StructType:
-    return StructType(
-        [StructField(c.name, SPARK_TYPES[c.type], not c.required) for c in columns]
-    )
-
-
 def _typed(field, col: Column):
     """(value, ok) for one stripped text field."""
     if col.type == "STRING":
@@ -80,8 +74,9 @@ def typed_load(
 ) -> DataFrame:
     """Classify every non-first line: ``reason`` is null for accepted lines.
 
-    Returns ``keep`` columns, the typed target columns and ``reason``; use
-    ``accepted`` and ``rejected`` to take either side.
+    Returns ``keep`` columns, the typed target columns as the struct ``typed``
+    (a target may have a column named like one of the line's) and ``reason``;
+    use ``accepted`` and ``rejected`` to take either side.
     """
     fields = split_fields("value", sep)
     parsed = skip_first_lines(lines).select(
@@ -96,11 +91,11 @@ def typed_load(
         if col.type in BAD_REASON:
             reason = reason.when(~ok, F.lit(BAD_REASON[col.type]))
         values.append(value.alias(col.name))
-    return parsed.select(*keep, *values, reason.alias("reason"))
+    return parsed.select(*keep, F.struct(*values).alias("typed"), reason.alias("reason"))
 
 
-def accepted(classified: DataFrame, columns: list[Column]) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(*[c.name for c in columns])
+def accepted(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("typed.*")
 
 
 def rejected(classified: DataFrame) -> DataFrame:

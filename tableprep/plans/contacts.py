@@ -246,8 +246,13 @@ FROM x GROUP BY 1, 2
 
 def mask_then_join_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Masked contacts with their region name and country code."""
-    regions = region_codes(spark, folder).select("region_key", "region_name", "country_code")
-    joined = lookup.lookup_join(mask_column(contacts(spark, folder)), regions, "region_key")
+    return shareable_extract(contacts(spark, folder), region_codes(spark, folder))
+
+
+def shareable_extract(people: DataFrame, regions: DataFrame) -> DataFrame:
+    """Contacts as they may leave the house: masked, with region name and country code."""
+    regions = regions.select("region_key", "region_name", "country_code")
+    joined = lookup.lookup_join(mask_column(people), regions, "region_key")
     return joined.select("id", "name", "phone_number", "email", "region_key", "region_name", "country_code")
 
 
@@ -329,7 +334,7 @@ def repartition_dataset(spark: SparkSession, folder: str, partitions: int | None
 
 def cache_reuse(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
     """A total count and a sample count served from one cached read."""
-    with layout.cached(contacts(spark, folder)) as df:
+    with layout.cached(contacts(spark, folder).select("id")) as df:
         total = df.count()
         sampled = layout.sample_rows(df, fraction).count()
     return spark.createDataFrame([(total, sampled)], "total_rows bigint, sample_rows bigint")
@@ -351,10 +356,13 @@ WRITE_PARQUET_CREATE_SQL = "SELECT * FROM contacts"
 
 
 def enforce_required_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows violating the declared required columns id and phone_number."""
-    from tableprep.operators.typed import required_violations
+    """Append the contacts to a table that requires id and phone_number; return the violations that stop it."""
+    from tableprep.plans.jobs import append_or_report
+    from tableprep.workspace import new_table_name
 
-    return required_violations(contacts(spark, folder), ["id", "phone_number"])
+    table = f"{new_table_name('contacts')}.contacts"
+    required = ["id", "phone_number"]
+    return append_or_report(contacts(spark, folder), table, required, database_location=new_run_dir(spark, "db"))
 
 
 ENFORCE_REQUIRED_COLUMNS_SQL = """
@@ -443,8 +451,12 @@ GROUP BY id HAVING sum(n) >= 2
 
 
 def contacts_latest_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """One current record per id, the most recently created."""
-    return dedupe.latest_by_key(contacts(spark, folder), "id", ["created_at"])
+    """The export merged into a table keyed by id: one current record each, the most recently created."""
+    from tableprep.sources.keyed import KeyedTable
+
+    table = KeyedTable(new_run_dir(spark, "contacts"), "id", ["created_at"])
+    table.merge(contacts(spark, folder), "export")
+    return table.current(spark)
 
 
 def shared_phone_numbers(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,26 +8,23 @@ stage with one output file per input split.
 from __future__ import annotations
 
 import logging
+import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tableprep.functions.generate import concat_template, random_phone
 from tableprep.operators import lines as L
 from tableprep.operators.layout import preview
 from tableprep.operators.masking import PHONE_COLUMN, mask_if_present
+from tableprep.operators.typed import Column, accepted, declared_schema, rejected, required_violations, typed_load
 from tableprep.sources.files import read_lines
 from tableprep.sources.sinks import append_table, write_parquet
 
 log = logging.getLogger(__name__)
 
-STRING_TABLE = StructType(
-    [StructField("id", StringType(), False), StructField("name", StringType()), StructField("value", StringType())]
-)
-
-
 # ---------------------------------------------------------------- loads
 
 def load_lines_to_table(
@@ -53,22 +50,65 @@ def load_csv_files(
     return load_lines_to_table(read_lines(spark, paths), table, database_location=database_location)
 
 
+def load_typed_lines(
+    lines: DataFrame, columns: list[Column], table: str, database_location: str | None = None
+) -> DataFrame:
+    """Append the lines that fit the declared columns to ``table`` and return the rejects.
+
+    A null in a REQUIRED column fails the write as a whole.
+    """
+    classified = typed_load(lines, columns)
+    required = [c.name for c in columns if c.required]
+    append_table(accepted(classified), table, required, database_location)
+    return rejected(classified)
+
+
+def load_folders(
+    spark: SparkSession,
+    globs: dict[str, str],
+    declared: DataFrame,
+    database: str,
+    database_location: str | None = None,
+) -> DataFrame:
+    """Load text files into one typed table each: ``globs`` names the files of every table.
+
+    The columns come from ``declared``. Returns the rejected lines of all tables.
+    """
+    rejects = [
+        load_typed_lines(read_lines(spark, glob), declared_schema(declared, name), f"{database}.{name}", database_location)
+        for name, glob in globs.items()
+    ]
+    return reduce(DataFrame.unionByName, rejects)
+
+
+def append_or_report(
+    df: DataFrame, table: str, required: list[str], key: str = "id", database_location: str | None = None
+) -> DataFrame:
+    """Append ``df`` to ``table`` unless a required column holds a null; return every violation.
+
+    With any violation nothing is written, and the table keeps its earlier rows.
+    """
+    violations = required_violations(df, required, key)
+    if violations.isEmpty():
+        append_table(df, table, required, database_location)
+    return violations
+
+
+def _replace_partition(rows: DataFrame, target: str, column: str, value: str) -> None:
+    """Write rows as one partition of the Parquet table at target, in place of what it held, even if there are none."""
+    if not re.fullmatch(r"[\w.+-]+", value, re.ASCII):
+        raise ValueError(f"{value!r} can't name a partition folder")
+    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={value}")
+
+
 def load_run(lines: DataFrame, target: str, run_key: str, keep: tuple[str, ...] = ()) -> None:
     """Load ``lines`` into the Parquet table at ``target`` as run ``run_key``.
 
     The table is partitioned by ``run``, and a run replaces only its own
-    partition (dynamic partition overwrite, committed at the end of the job).
-    A run that failed partway can therefore simply be rerun: the rerun
-    replaces whatever the failed attempt committed, and other runs' rows are
-    untouched.
+    partition. A run that failed partway, or whose lines have changed since,
+    can therefore simply be rerun; other runs' rows are untouched.
     """
-    rows = L.accepted_rows(lines, keep=keep).withColumn("run", F.lit(run_key))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(target)
-    )
+    _replace_partition(L.accepted_rows(lines, keep=keep), target, "run", run_key)
 
 
 def incremental_load(
@@ -113,13 +153,7 @@ def daily_load(lines: DataFrame, target: str, day: str) -> None:
     """
     start = F.lit(day).cast("date").cast("timestamp_ntz")
     todays = lines.where((F.col("file_modified") >= start) & (F.col("file_modified") < start + F.expr("INTERVAL 1 DAY")))
-    rows = L.accepted_rows(todays, keep=("file_path",)).withColumn("load_date", F.lit(day).cast("date"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date")
-        .parquet(target)
-    )
+    _replace_partition(L.accepted_rows(todays, keep=("file_path",)), target, "load_date", day)
 
 
 # ---------------------------------------------------------------- mask

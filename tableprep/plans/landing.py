@@ -96,11 +96,6 @@ FROM (SELECT file_path, line_no, string_split(value, ',') AS f FROM csv_lines),
 
 # ---------------------------------------------------------------- the load
 
-def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows the string load accepts, without writing them."""
-    return L.accepted_rows(csv_lines(spark, folder))
-
-
 LOADED_ROWS_SQL = f"""
 SELECT {strip('f[1]')} AS id, {strip('f[2]')} AS name, {strip('f[3]')} AS value
 FROM (SELECT string_split(value, ',') AS f FROM csv_lines WHERE line_no <> 1)
@@ -285,7 +280,7 @@ FROM (SELECT DISTINCT table_name, position, column_name FROM load_columns) GROUP
 
 def _with_expected(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
     # One row per declared table: a few rows, so broadcasting it is safe.
-    headers = F.broadcast(expected_headers(spark, folder))
+    headers = expected_headers(spark, folder)
     return lines.withColumn("_folder", folder_of("file_path")).join(
         headers, F.col("_folder") == headers["table_name"], "left"
     )
@@ -371,22 +366,24 @@ def approx_distinct_ids_per_file(spark: SparkSession, folder: str, rsd: float =
     )
 
 
-def merge_readings_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings keyed by id: the line of the newest file wins."""
-    from tableprep.operators.dedupe import latest_by_key
+def merge_readings_by_id(spark: SparkSession, folder: str, mark: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Readings merged into a table keyed by id, where the line of the newest file wins.
+
+    The files modified up to ``mark`` build the table, and the newer ones are merged into it.
+    """
+    from tableprep.sources.keyed import KeyedTable
+    from tableprep.workspace import new_run_dir
 
     lines = csv_lines(spark, folder).where(F.col("file_path").startswith("incoming/readings/"))
     rows = L.accepted_rows(lines, keep=("file_path", "line_no", "file_modified")).where(F.col("id") != "")
-    best = latest_by_key(
-        rows.select("id", "file_modified", "file_path", "line_no", "name", "value"),
-        "id",
-        ["file_modified", "file_path", "line_no"],
-        distinct_first=False,
-    )
-    return best.select("id", "name", "value", F.col("file_modified").alias("updated_at"), "versions")
+    table = KeyedTable(new_run_dir(spark, "readings"), "id", ["file_modified", "file_path", "line_no"])
+    newer = F.col("file_modified") > F.lit(mark).cast("timestamp_ntz")
+    table.merge(rows.where(~newer), "first")
+    table.merge(rows.where(newer), "newer")
+    return table.current(spark).select("id", "name", "value", F.col("file_modified").alias("updated_at"), "versions")
 
 
-_READINGS_SQL = f"""
+READINGS_SQL = f"""
 SELECT file_path, line_no, file_modified, {strip('f[1]')} AS id, {strip('f[2]')} AS name, {strip('f[3]')} AS value
 FROM (SELECT *, string_split(value, ',') AS f FROM csv_lines
       WHERE line_no <> 1 AND starts_with(file_path, 'incoming/readings/'))
@@ -397,38 +394,37 @@ MERGE_READINGS_BY_ID_SQL = f"""
 SELECT id, arg_max(name, (file_modified, file_path, line_no)) AS name,
        arg_max(value, (file_modified, file_path, line_no)) AS value,
        max(file_modified) AS updated_at, count(*) AS versions
-FROM ({_READINGS_SQL}) WHERE id <> '' GROUP BY id
+FROM ({READINGS_SQL}) WHERE id <> '' GROUP BY id
 """
 
 
 # ---------------------------------------------------------------- typed load
 
-def _measures(spark: SparkSession, folder: str):
-    from tableprep.operators.typed import declared_schema, typed_load
+def load_typed_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures lines appended to a new typed table with the declared columns, and read back by name."""
+    from tableprep.operators.typed import declared_schema
+    from tableprep.plans.jobs import load_typed_lines
+    from tableprep.workspace import new_run_dir, new_table_name
 
     columns = declared_schema(read_table(spark, folder, "load_columns"), "measures")
     lines = csv_lines(spark, folder).where(F.col("file_path").startswith("incoming/measures/"))
-    return columns, typed_load(lines, columns)
-
-
-def load_typed_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures lines as typed rows, following the declared schema."""
-    from tableprep.operators.typed import accepted
-
-    columns, classified = _measures(spark, folder)
-    return accepted(classified, columns)
+    table = f"{new_table_name('landing')}.measures"
+    load_typed_lines(lines, columns, table, database_location=new_run_dir(spark, "db"))
+    return spark.table(table)
 
 
 def load_typed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Measures lines the typed load rejects, with the first reason."""
-    from tableprep.operators.typed import rejected
+    from tableprep.operators.typed import declared_schema, rejected, typed_load
 
-    return rejected(_measures(spark, folder)[1])
+    columns = declared_schema(read_table(spark, folder, "load_columns"), "measures")
+    lines = csv_lines(spark, folder).where(F.col("file_path").startswith("incoming/measures/"))
+    return rejected(typed_load(lines, columns))
 
 
 _INT = r"'^[+-]?[0-9]+$'"
 _DEC = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-_MEASURES_SQL = f"""
+MEASURES_SQL = f"""
 SELECT file_path, line_no, value, file_modified, n, c, q, p,
        CASE WHEN n < 3 THEN 'too_few_fields'
             WHEN q <> '' AND NOT (regexp_full_match(q, {_INT}) AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807) THEN 'bad_integer'
@@ -440,10 +436,10 @@ FROM (SELECT file_path, line_no, value, file_modified, len(f) AS n, {strip('f[1]
 
 LOAD_TYPED_MEASURES_SQL = f"""
 SELECT c AS code, CAST(nullif(q, '') AS BIGINT) AS quantity, CAST(nullif(p, '') AS DOUBLE) AS price
-FROM ({_MEASURES_SQL}) WHERE reason IS NULL
+FROM ({MEASURES_SQL}) WHERE reason IS NULL
 """
 
-LOAD_TYPED_REJECTS_SQL = f"SELECT file_path, line_no, value, reason FROM ({_MEASURES_SQL}) WHERE reason IS NOT NULL"
+LOAD_TYPED_REJECTS_SQL = f"SELECT file_path, line_no, value, reason FROM ({MEASURES_SQL}) WHERE reason IS NOT NULL"
 
 
 def rejects_per_reason_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,7 +477,7 @@ def rejects_per_reason_per_day(spark: SparkSession, folder: str) -> DataFrame:
 REJECTS_PER_REASON_PER_DAY_SQL = f"""
 WITH s AS (SELECT file_modified, file_path, 'string' AS load, 'too_few_fields' AS reason FROM csv_lines
            WHERE line_no <> 1 AND len(string_split(value, ',')) < 3),
-t AS (SELECT file_modified, file_path, 'typed' AS load, reason FROM ({_MEASURES_SQL}) WHERE reason IS NOT NULL),
+t AS (SELECT file_modified, file_path, 'typed' AS load, reason FROM ({MEASURES_SQL}) WHERE reason IS NOT NULL),
 u AS (SELECT * FROM s UNION ALL SELECT * FROM t)
 SELECT CAST(file_modified AS DATE) AS day, {FOLDER} AS folder, load, reason,
        count(DISTINCT file_path) AS files, count(*) AS lines
@@ -504,7 +500,7 @@ def typed_load_errors_per_column(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TYPED_LOAD_ERRORS_PER_COLUMN_SQL = f"""
-WITH m AS ({_MEASURES_SQL})
+WITH m AS ({MEASURES_SQL})
 SELECT 1 AS field_no, 'code' AS column_name, 'STRING' AS column_type, 'REQUIRED' AS mode, count(*) AS lines,
        count(*) FILTER (WHERE n < 1) AS missing, 0::BIGINT AS bad_value, 0::BIGINT AS required_null FROM m
 UNION ALL

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableprep.functions.time import elapsed, hour_of
 from tableprep.operators import events as E
 from tableprep.sources.tables import read_table
 
@@ -153,7 +154,7 @@ def notification_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
     Counting per (hour, event_id) first collapses a much-redelivered message
     on the map side before any shuffle; the hourly totals come from that.
     """
-    hour = F.date_trunc("hour", "publish_time").cast("timestamp_ntz").alias("hour")
+    hour = hour_of("publish_time").alias("hour")
     per_message = (
         upload_events(spark, folder)
         .groupBy(hour, "event_id")
@@ -200,7 +201,7 @@ def file_to_notification_lag(spark: SparkSession, folder: str) -> DataFrame:
             "file_modified",
             "first_event_time",
             "first_publish_time",
-            F.expr("timestampdiff(MILLISECOND, file_modified, first_publish_time)").alias("lag_ms"),
+            elapsed("file_modified", "first_publish_time", "milliseconds").alias("lag_ms"),
         )
     )
 

@@ -55,9 +55,11 @@ def write_parquet(
     """
     if inputs:
         check_disjoint(df.sparkSession, path, inputs)
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of one partition come together first, split where there are many, so that tasks don't each write a small file for every partition.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
 
 

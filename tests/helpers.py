@@ -2,7 +2,7 @@ import math
 
 import duckdb
 
-TABLES = ["csv_lines", "contacts", "region_codes", "load_columns", "upload_events"]
+TABLES = ["csv_lines", "contacts", "region_codes", "load_columns", "upload_events", "load_commits", "contacts_next"]
 
 
 def duck(folder):

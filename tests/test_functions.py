@@ -155,7 +155,7 @@ TYPED_CASES = [
 def test_typed_load_cases(spark):
     lines = _lines(spark, [v for v, _ in TYPED_CASES])
     classified = typed_load(lines, MEASURES)
-    ok = sorted(tuple(r) for r in accepted(classified, MEASURES).collect())
+    ok = sorted(tuple(r) for r in accepted(classified).collect())
     bad = {r.line_no: r.reason for r in rejected(classified).collect()}
     assert ok == sorted(e for _, e in TYPED_CASES if isinstance(e, tuple))
     for i, (_, e) in enumerate(TYPED_CASES):

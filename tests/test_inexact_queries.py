@@ -95,7 +95,7 @@ def test_approx_distinct_phones_per_region(spark, sf001):
 def test_approx_distinct_ids_per_file(spark, sf001):
     got = {r.file_path: r for r in L.approx_distinct_ids_per_file(spark, sf001).collect()}
     exact = duck(sf001).sql(
-        f"SELECT file_path, count(*), count(DISTINCT id) FROM ({L._READINGS_SQL}) GROUP BY file_path"
+        f"SELECT file_path, count(*), count(DISTINCT id) FROM ({L.READINGS_SQL}) GROUP BY file_path"
     ).fetchall()
     assert len(got) == len(exact)
     for path, n, d in exact:
