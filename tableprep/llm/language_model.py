@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.arrays import blocks
+from tableprep.llm.arrays import Block, blocks
 from tableprep.llm.frames import fold, per_entry, saved
-from tableprep.llm.recurrent_model import Recurrent
+from tableprep.llm.recurrent_model import Learner, Recurrent
 from tableprep.sources.tables import read_table
 
 END = 0  # no word hashes to 0 in practice
@@ -61,25 +62,82 @@ class Frequent:
         place = np.minimum(np.searchsorted(self.words, found), max(0, len(self.words) - 1))
         return place, self.words[place] == found if len(self.words) else np.zeros(len(found), bool)
 
+    def numbers(self, hashes: np.ndarray, others: int) -> np.ndarray:
+        """Each word's rank, or `others` from that rank on."""
+        place, known = self.find(hashes)
+        return np.where(known, np.minimum(self.rank[place], others), others)
+
+
+def _block_tokens(block: Block) -> np.ndarray:
+    """Hashes of all words with an END after each text."""
+    return np.insert(block.word_hashes(lower=True), block.first[1:], np.uint64(END))
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an END after each text, and where each text starts."""
     parts, lengths = [], []
     for block in blocks(texts):
-        parts.append(np.insert(block.word_hashes(lower=True), block.first[1:], np.uint64(END)))
+        parts.append(_block_tokens(block))
         lengths.append(block.n_words + 1)
     starts = np.concatenate([[0], *lengths]).cumsum()
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64), starts
 
 
+def fit_weights(docs: DataFrame, model: Recurrent, frequent: Frequent, rounds: int = 4, steps: int = 500, at_once: int = 1 << 20) -> Recurrent:
+    """The model after learning from every word of the texts.
+
+    Each round takes its share of the documents. Every task goes on from the same
+    weights with the texts of its partition, and their mean, weighted by words,
+    starts the next round. A partition with little text is read again until it
+    has taken its part of `steps`.
+    """
+    spark = docs.sparkSession
+    for turn in range(rounds):
+        shared = spark.sparkContext.broadcast((model, frequent))
+
+        def run(batches, shared=shared, rate=0.01 * (1 - turn / rounds)):
+            start, frequent = shared.value
+            own = Recurrent(start.words, start.end, {k: v.copy() for k, v in start.weights.items()})
+            learner, waiting, size, total = Learner(own.weights, rate), [], 0, 0
+            for batch in batches:
+                for texts in blocks(batch.column(0)):
+                    if size > at_once:
+                        own.train(np.concatenate(waiting), learner)
+                        waiting, size = [], 0
+                    waiting.append(frequent.numbers(_block_tokens(texts), own.words))
+                    size, total = size + len(waiting[-1]), total + len(waiting[-1])
+            if total:
+                last = np.concatenate(waiting)
+                own.train(last, learner)
+                while learner.steps < steps // rounds:
+                    own.train(last, learner)
+                sums = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float) * total
+                part = TaskContext.get().partitionId() % 16
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([total]), pa.array([sums.tobytes()])], names=["part", "n", "sums"])
+
+        def add(table: pa.Table) -> pa.Table:
+            sums = sum(np.frombuffer(x.as_py(), float) for x in table.column("sums"))
+            return pa.table({"part": table.column("part")[:1], "n": [sum(table.column("n").to_pylist())], "sums": [sums.tobytes()]})
+
+        schema = "part long, n long, sums binary"
+        mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        found = mine.mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).orderBy("part").collect()
+        if found:
+            mean = sum(np.frombuffer(r.sums, float) for r in found) / sum(r.n for r in found)
+            cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+            parts = zip(model.weights.items(), np.split(mean.astype(np.float32), cuts), strict=True)
+            model = Recurrent(model.words, model.end, {k: x.reshape(w.shape) for (k, w), x in parts})
+        shared.unpersist()
+    return model
+
+
 def score_documents(
-    docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text", outputs: int = 2048, looked_up: int = 65_536, sample: int = 2000
+    docs: DataFrame, training: Column, id: str = "doc_id", text: str = "text", outputs: int = 2048, looked_up: int = 65_536
 ) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score (by counts alone) and score, both as log10 probabilities.
 
-    training says which documents the counts and the model learn from. Counts
-    cover all of them. The recurrent weights are fitted to the first 4,000
-    characters of `sample` documents, chosen by a hash of their id.
+    training says which documents the counts and the model learn from. Both
+    learn from all of their text.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"), training.alias("training"))
@@ -91,14 +149,8 @@ def score_documents(
     others, kinds = total - int(counts[:outputs].sum()), vocabulary - outputs
 
     model = Recurrent.start(counts[:outputs] if outputs else np.ones(1), others, end=0)
-    chosen = rows.where("training").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.left("text", F.lit(4000)).alias("text")).toArrow()
-
-    def numbered(hashes: np.ndarray) -> np.ndarray:
-        place, known = frequent.find(hashes)
-        return np.where(known, np.minimum(frequent.rank[place], model.words), model.words) if outputs else np.zeros(len(hashes), int)
-
-    if chosen.num_rows:
-        model.train(numbered(_tokens(pa.concat_arrays(chosen.column("text").chunks))[0]))
+    if outputs:
+        model = fit_weights(rows.where("training"), model, frequent)
     shared = spark.sparkContext.broadcast((model, frequent))
 
     def score(batches):

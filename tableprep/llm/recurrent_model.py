@@ -24,6 +24,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+class Learner:
+    """Adam: steps along the running mean of the gradients, scaled by their running size."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rate: float) -> None:
+        self.rate, self.steps = rate, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def update(self, weights: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
+        self.steps += 1
+        speed = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        for k, g in grads.items():
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            weights[k] -= speed * self.mean[k] / (np.sqrt(self.square[k]) + 1e-6)
+
+
 @dataclass
 class Recurrent:
     """Weights by name. Words are numbered by falling count; `words` stands for any other word, `end` ends a text."""
@@ -100,26 +116,23 @@ class Recurrent:
         result[order] = total
         return result
 
-    def train(self, ids: np.ndarray, streams: int = 128, window: int = 16, steps: int = 500, rate: float = 0.01) -> None:
-        """Truncated backpropagation: parallel streams of words, with the state handed on from window to window."""
-        length = len(ids) // streams
-        if length < 2:
+    def train(self, ids: np.ndarray, learner: Learner, streams: int = 128, window: int = 16) -> None:
+        """Truncated backpropagation over whole texts, each closed by an end: every word is predicted once.
+
+        The words are read in parallel streams, with the state handed on from window to window.
+        """
+        if not len(ids):
             return
-        text = ids[: length * streams].reshape(streams, length)
-        w = self.weights
-        mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        h, at = np.zeros((streams, w["state"].shape[0]), np.float32), 0
-        for n in range(1, steps + 1):
-            if at + 1 >= length:
-                h, at = np.zeros_like(h), 0
-            part = text[:, at : at + window + 1]
-            at += window
-            grads, h = self._gradients(part, h)
-            speed = rate * np.sqrt(1 - 0.99**n) / (1 - 0.9**n) * (1 - n / (steps + 1))
-            for k, g in grads.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                w[k] -= speed * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        streams = min(streams, -(-len(ids) // window))
+        length = -(-len(ids) // streams)
+        # Each stream begins with the word before its first; -1 fills up the last one and isn't learnt.
+        text = np.full(streams * length + 1, -1)
+        text[0], text[1 : len(ids) + 1] = self.end, ids
+        text = text[np.arange(streams)[:, None] * length + np.arange(length + 1)]
+        h = np.zeros((streams, self.weights["state"].shape[0]), np.float32)
+        for at in range(0, length, window):
+            grads, h = self._gradients(text[:, at : at + window + 1], h)
+            learner.update(self.weights, grads)
 
     def _gradients(self, part: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         w, n = self.weights, h.shape[1]
@@ -134,14 +147,14 @@ class Recurrent:
         group = np.where(target == self.words, len(w["word"]), target // WITHIN)
         error = np.exp(_log_softmax(outputs @ w["class"] + w["class_bias"]))
         error[np.arange(len(target)), group] -= 1
-        error /= len(target)
+        error *= (target >= 0)[:, None] / np.float32(max(1, (target >= 0).sum()))
         grads["class"], grads["class_bias"] = outputs.T @ error, error.sum(0)
         back = error @ w["class"].T
-        for c in np.unique(group[group < len(w["word"])]):
+        for c in np.unique(group[(group >= 0) & (group < len(w["word"]))]):
             rows = np.flatnonzero(group == c)
             inner = np.exp(_log_softmax(outputs[rows] @ w["word"][c] + w["word_bias"][c]))
             inner[np.arange(len(rows)), target[rows] % WITHIN] -= 1
-            inner /= len(target)
+            inner /= max(1, (target >= 0).sum())
             grads["word"][c], grads["word_bias"][c] = outputs[rows].T @ inner, inner.sum(0)
             back[rows] += inner @ w["word"][c].T
         back = back.reshape(len(past), -1, n)

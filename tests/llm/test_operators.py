@@ -186,6 +186,14 @@ def test_likelihood_counts_and_beats_them(docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_likelihood_learns_from_the_whole_text(spark):
+    random = np.random.default_rng(6)
+    long = [" ".join([*random.choice(["north", "south", "ping", "pong"], 1000), *["ping", "pong"] * 500]) for _ in range(30)]
+    rows = spark.createDataFrame([*enumerate(long), (99, "ping pong " * 100)], "doc_id long, text string").repartition(2)
+    last = language_model.score_documents(rows, F.col("doc_id") < 99).where("doc_id = 99").first()
+    assert last.score > 0.75 * last.base_score
+
+
 def test_benchmark_items_are_found(spark, docs):
     texts = _texts()
     items = [(1, " ".join(texts[20].split()[4:30])), (2, "nothing like this is written anywhere in these documents at all"), (3, None), (3, "")]
