@@ -147,11 +147,12 @@ def leaks(
     Items are searched in blocks, so a benchmark of any size works. An item or
     document without words matches nothing.
     """
-    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Word hashes fold only A to Z; a copy in capitals must also match in É or Ñ.
+    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.lower(text).alias("text"))
     sketch = sketch_windows(rows)
     space, rarity = latent_space(sketch), word_rarity(sketch)
     spark, result = docs.sparkSession, None
-    wanted = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text")
+    wanted = benchmark.where(F.trim("text") != "").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).orderBy("item_id", "text")
     total = wanted.count()
     fields = "doc_id long, item_id long, matched double, cosine double"
     for after in range(0, total, items_at_once):
@@ -163,7 +164,7 @@ def leaks(
         def search(block, batch, shared=shared):
             space, rarity, items = shared.value
             hashes = block.word_hashes(lower=True)
-            doc, begins, ends = window_ends(block, SIZE // 4)
+            doc, begins, ends = window_ends(block, 1)
             # A window can only be near an item if words of items carry much of its weight.
             weight = rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)] ** 2
             every, known = (np.append(0, np.cumsum(w)) for w in (weight, weight * items.known[hashes & KNOWN]))

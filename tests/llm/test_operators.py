@@ -201,6 +201,24 @@ def test_benchmark_items_are_found(spark, docs):
     assert (20, 1) in found and {i for _, i in found} == {1}
 
 
+def test_copied_items_are_found_at_every_word(spark):
+    random = np.random.default_rng(8)
+    names = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(random.choice(names, 15 + i % 2))) for i in range(40)]
+    rows = [(i, " ".join([*random.choice(names, 40 + i % 7), t, *random.choice(names, 60)])) for i, t in items]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.cosine > 0.95} == {(i, i) for i in range(40)}
+
+
+def test_copied_items_are_found_in_capitals(spark):
+    random = np.random.default_rng(9)
+    item = " ".join(random.choice(["éa", "ñu", "çi", "öl", "ås", "æt", "þo", "ÿe"], 20))
+    rows = [(1, " ".join([*random.choice([f"w{i}" for i in range(99)], 90), item.upper()]))]
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.matched) for r in found.collect()] == [(1, 5, 1.0)]
+
+
 def test_empty_tables(spark, docs):
     none = spark.createDataFrame([], SCHEMA)
     tokenizer = tokenize.read_tokenizer(tokenize.tokenizer_path("byte_bpe_50k.json"))
