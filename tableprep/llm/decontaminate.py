@@ -89,14 +89,14 @@ def window_vectors(space: np.ndarray, words: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def window_ends(block: Block, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, begin, end) of windows of SIZE words every `stride` words; the last one ends with the text."""
-    n = np.where(block.n_words > 0, 1 + -(-np.maximum(block.n_words - SIZE, 0) // stride), 0)
+def window_ends(block: Block, stride: int, size: int = SIZE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, begin, end) of windows of `size` words every `stride` words; the last one ends with the text."""
+    n = np.where(block.n_words > 0, 1 + -(-np.maximum(block.n_words - size, 0) // stride), 0)
     doc = np.repeat(np.arange(block.docs), n)
     at = (np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)) * stride
-    last = np.maximum(block.n_words - SIZE, 0)[doc]
+    last = np.maximum(block.n_words - size, 0)[doc]
     begin = block.first[doc] + np.minimum(at, last)
-    return doc, begin, np.minimum(begin + SIZE, block.first[doc + 1])
+    return doc, begin, np.minimum(begin + size, block.first[doc + 1])
 
 
 def common_words(item: list[int], words: list[int]) -> int:
@@ -164,28 +164,34 @@ def leaks(
         def search(block, batch, shared=shared):
             space, rarity, items = shared.value
             hashes = block.word_hashes(lower=True)
-            doc, begins, ends = window_ends(block, 1)
             # A window can only be near an item if words of items carry much of its weight.
             weight = rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)] ** 2
             every, known = (np.append(0, np.cumsum(w)) for w in (weight, weight * items.known[hashes & KNOWN]))
-            near = known[ends] - known[begins] >= 0.6 * (every[ends] - every[begins])
-            doc, begins, ends = doc[near], begins[near], ends[near]
             ids, best = batch.column(0).to_numpy(), {}
-            for low in range(0, len(doc), 4096):
-                words = window_words(hashes, begins[low : low + 4096], ends[low : low + 4096])
-                near = window_vectors(space, words) @ items.vectors.T
-                hits = np.stack(np.nonzero(near >= cosine))
-                both = (words[hits[0]][:, :, None] == items.windows[hits[1]][:, None, :]).any(1) & (items.windows[hits[1]] != 0)
-                for i, j in hits[:, both.sum(1) >= 0.4 * (items.windows[hits[1]] != 0).sum(1)].T:
-                    d, k = int(doc[low + i]), int(items.item[j])
-                    item = items.words[k]
-                    slack = 4 + len(item) // 5
-                    start = int(begins[low + i]) - int(items.begin[j])
-                    found = hashes[max(block.first[d], start - slack) : min(block.first[d + 1], start + len(item) + slack)].tolist()
-                    same = common_words(item, found) / len(item)
-                    answer = item[-max(1, len(item) // 4) :]
-                    if same >= share or (same >= 0.55 and common_words(answer, found) >= 0.8 * len(answer)):
-                        best[d, k] = max(best.get((d, k), (0, 0)), (same, float(near[i, j])))
+            lengths = (items.windows != 0).sum(1)
+            # An item shorter than SIZE would drown in a window of SIZE words, so it also gets windows of its own length.
+            for size in np.union1d(lengths, SIZE):
+                use = np.flatnonzero((lengths == size) | (size == SIZE))
+                vectors, windows = items.vectors[use], items.windows[use]
+                doc, begins, ends = window_ends(block, 1, int(size))
+                near = known[ends] - known[begins] >= 0.6 * (every[ends] - every[begins])
+                doc, begins, ends = doc[near], begins[near], ends[near]
+                for low in range(0, len(doc), 4096):
+                    words = window_words(hashes, begins[low : low + 4096], ends[low : low + 4096])
+                    near = window_vectors(space, words) @ vectors.T
+                    hits = np.stack(np.nonzero(near >= cosine))
+                    both = (words[hits[0]][:, :, None] == windows[hits[1]][:, None, :]).any(1) & (windows[hits[1]] != 0)
+                    for i, j in hits[:, both.sum(1) >= 0.4 * (windows[hits[1]] != 0).sum(1)].T:
+                        d, k = int(doc[low + i]), int(items.item[use[j]])
+                        item = items.words[k]
+                        slack = 4 + len(item) // 5
+                        start = int(begins[low + i]) - int(items.begin[use[j]])
+                        found = hashes[max(block.first[d], start - slack) : min(block.first[d + 1], start + len(item) + slack)].tolist()
+                        same = common_words(item, found) / len(item)
+                        answer = item[-max(1, len(item) // 4) :]
+                        # An answer of one word turns up in unrelated text too.
+                        if same >= share or (same >= 0.55 and len(answer) > 1 and common_words(answer, found) >= 0.8 * len(answer)):
+                            best[d, k] = max(best.get((d, k), (0, 0)), (same, float(near[i, j])))
             found = [(ids[d], items.ids[k], same, near) for (d, k), (same, near) in best.items()]
             return list(zip(*found, strict=True)) or [[]] * 4
 

@@ -211,6 +211,17 @@ def test_copied_items_are_found_at_every_word(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.cosine > 0.95} == {(i, i) for i in range(40)}
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    random = np.random.default_rng(10)
+    names = [f"w{i}" for i in range(3000)]
+    items = [(i, " ".join(random.choice(names, 1 + i % 8))) for i in range(24)]
+    rows = [(i, " ".join([*random.choice(names, 50), t, *random.choice(names, 50)])) for i, t in items]
+    found = decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i in range(24)} <= {(r.doc_id, r.item_id) for r in found.collect()}
+    part = spark.createDataFrame([(1, " ".join([*names[100:150], "w1 w3 w5", *names[200:250]]))], "doc_id long, text string")
+    assert decontaminate.leaks(part, spark.createDataFrame([(1, "w1 w2 w3 w4 w5")], "item_id long, text string")).count() == 0
+
+
 def test_copied_items_are_found_in_capitals(spark):
     random = np.random.default_rng(9)
     item = " ".join(random.choice(["éa", "ñu", "çi", "öl", "ås", "æt", "þo", "ÿe"], 20))
