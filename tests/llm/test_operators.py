@@ -160,6 +160,19 @@ def test_quality_rules_count_and_reject(docs):
     assert sum(got[i].kept for i in range(120)) >= 110
 
 
+def test_every_language_has_its_own_quality_model(spark):
+    random = np.random.default_rng(11)
+    rows = []
+    for i in range(54):
+        words = ["".join(random.choice(list("abcdefghijklmnopqrst"), 5)) for _ in range(12)]
+        rows += [(10 * i + k, " ".join(random.choice(words, 60)), f"l{i}") for k in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality_rules.measure(table, quality_rules.fit_models(table)).collect()
+    assert sorted((r.doc_id, r.model) for r in got) == [(i, lang) for i, _, lang in rows]
+    by_task = quality_rules.measure(table, quality_rules.fit_models(table, sent=0, at_once=500)).collect()
+    assert {r.doc_id: r.surprise for r in by_task} == pytest.approx({r.doc_id: r.surprise for r in got})
+
+
 def test_language_and_quality_models_learn(docs):
     known = docs.where("doc_id < 60")
     found = language_id.identify(docs.where("doc_id between 60 and 119"), language_id.fit(known)).collect()
