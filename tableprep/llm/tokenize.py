@@ -87,55 +87,58 @@ class Encoder:
     """Texts to ids, as little-endian unsigned 32-bit integers in bytes.
 
     Files that drop white space and case (fold) need one store of words; the
-    others tell a word after a space from one at a line's start.
+    others tell a word after a space from one at a line's start. With plain, the
+    strings of special tokens are ordinary text.
     """
 
-    def __init__(self, description: str, remembered: int = 400_000) -> None:
+    def __init__(self, description: str, plain: bool = False, remembered: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
+        self.tokenizer.encode_special_tokens = plain
         self.fold = self.tokenizer.normalizer is not None
         self.inner = _Words(self.tokenizer, "" if self.fold else " ", self.fold, remembered)
         self.first = self.inner if self.fold else _Words(self.tokenizer, "", False, remembered // 8)
         self.line_end = self.inner._ids("\n")
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; a null text has none."""
+    def encode(self, text: str | None, spaced: bool = False) -> bytes:
+        """The ids of a text, or of a space and the text; a null or empty text has none."""
         if not text:
             return b""
         if not _evenly_spaced(text):
-            return self.inner._ids(text)
+            return self.inner._ids(" " + text if spaced else text)
         if self.fold:
             return b"".join(map(self.inner.__getitem__, text.split()))
         lines = []
         for line in text.split("\n"):
             first, *rest = line.split(" ")
-            lines.append(self.first[first] + b"".join(map(self.inner.__getitem__, rest)))
+            begin = self.inner if spaced and not lines else self.first
+            lines.append(begin[first] + b"".join(map(self.inner.__getitem__, rest)))
         return self.line_end.join(lines)
 
 
 @lru_cache(2)
-def encoder(description: str) -> Encoder:
+def encoder(description: str, plain: bool = False) -> Encoder:
     """One encoder for each Python worker, so that it keeps what it has learnt between tasks."""
-    return Encoder(description)
+    return Encoder(description, plain)
 
 
 def ids(encoded: bytes) -> np.ndarray:
     return np.frombuffer(encoded, ID)
 
 
-def encoded_texts(column, description: str) -> Iterator[bytes]:
-    """The ids of each text of an Arrow column.
+def encoded_texts(column, description: str, plain: bool = False, spaced: bool = False) -> Iterator[bytes]:
+    """The ids of each text of an Arrow column; see Encoder for plain and encode for spaced.
 
     The collector of reference cycles rests meanwhile: it would go through all
     remembered words again and again, for a quarter of the time, and find none.
     """
-    encode, collecting = encoder(description).encode, gc.isenabled()
+    encode, collecting = encoder(description, plain).encode, gc.isenabled()
     gc.disable()
     try:
         for text in column:
-            yield encode(text.as_py())
+            yield encode(text.as_py(), spaced)
     finally:
         if collecting:
             gc.enable()

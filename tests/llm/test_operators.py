@@ -47,7 +47,9 @@ def _texts():
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, None if t is None else "ns"[i % 2], "x", 0.5) for i, t in enumerate(_texts())]
-    return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    kept = spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    yield kept
+    kept.unpersist()
 
 
 def _words(text, lower=True):
