@@ -9,13 +9,11 @@ pickled by value, so they need not be importable there.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,11 +21,6 @@ from pyspark.sql.types import DataType, StringType, StructType, _parse_datatype_
 
 from tableprep.functions.masking import MASK_STARS, mask_value
 
-# Functions defined in this package travel to the Python workers by value, so
-# the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules["tableprep"])
-
-
 def _type(t: DataType | str) -> DataType:
     return _parse_datatype_string(t) if isinstance(t, str) else t
 

@@ -15,11 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_own_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared work folder (``spark.checkpoint.dir``).
 
-    In local mode with no setting, a new temporary folder is made and set as
-    the checkpoint folder. On a cluster the setting is required.
+    In local mode with no setting, a new temporary folder is made once for the
+    application. On a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -29,10 +32,11 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster needs a shared folder for job output"
         )
-    path = tempfile.mkdtemp(prefix="tableprep-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    application = spark.sparkContext.applicationId
+    if application not in _own_dirs:
+        _own_dirs[application] = tempfile.mkdtemp(prefix="tableprep-")
+        spark.sparkContext.setCheckpointDir(_own_dirs[application])
+    return _own_dirs[application]
 
 
 def new_run_dir(spark: SparkSession, tag: str) -> str:

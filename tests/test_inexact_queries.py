@@ -48,11 +48,13 @@ def test_repartition_dataset(spark, sf001):
 
 
 def test_cache_reuse(spark, sf001):
+    stored = spark.sparkContext._jsc.sc().getPersistentRDDs
+    before = stored().size()
     r = C.cache_reuse(spark, sf001).first()
     n = C.contacts(spark, sf001).count()
     assert r.total_rows == n
     assert abs(r.sample_rows - 0.1 * n) <= 4 * math.sqrt(n * 0.09)
-    assert not spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    assert stored().size() == before
 
 
 def test_inspect_dataset_schema(spark, sf001):
