@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.masking import is_masked_value, length_bucket, mask_outcome, phone_shape
 from tableprep.operators import dedupe, layout, lookup
+from tableprep.operators.households import households
 from tableprep.operators.masking import mask_column, verify_masked
-from tableprep.sources.files import schema_report
-from tableprep.sources.sinks import write_parquet
+from tableprep.sources.files import read_quoted_csv, schema_report
+from tableprep.sources.sinks import write_parquet, write_quoted_csv
 from tableprep.sources.tables import read_table, table_path
 from tableprep.workspace import new_run_dir
 
@@ -488,3 +489,19 @@ def approx_distinct_phones_per_region(spark: SparkSession, folder: str, rsd: flo
         F.approx_count_distinct("phone_number", rsd).alias("approx_phones"),
     )
 
+
+def contact_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts grouped by the phone numbers they share, so that each household is called once."""
+    return households(contacts(spark, folder))
+
+
+# ---------------------------------------------------------------- delivery
+
+def deliver_extract_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The shareable extract written as quoted CSV files, and read back from them."""
+    extract, path = mask_then_join_regions(spark, folder), new_run_dir(spark, "extract-csv")
+    write_quoted_csv(extract, path)
+    return read_quoted_csv(spark, path, extract.schema)
+
+
+DELIVER_EXTRACT_CSV_SQL = MASK_THEN_JOIN_REGIONS_SQL

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import re
-from functools import reduce
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,40 +28,70 @@ log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- loads
 
+def _append_both(
+    source: DataFrame,
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    table: str,
+    rejects_table: str | None,
+    required: tuple[str, ...] | list[str],
+    database_location: str | None,
+) -> DataFrame:
+    """Append the accepted part of ``source`` to ``table`` and, if named, the rejected part to its own table.
+
+    Both come from one scan: the rows are kept, on disk if need be, until both are written.
+    """
+    if rejects_table is None:
+        good, bad = split(source)
+        append_table(good, table, required, database_location)
+        return bad
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split(source)
+        append_table(good, table, required, database_location)
+        append_table(bad, rejects_table, database_location=database_location)
+    finally:
+        source.unpersist()
+    return source.sparkSession.table(rejects_table)
+
+
 def load_lines_to_table(
     lines: DataFrame,
     table: str,
     columns: tuple[str, ...] = ("id", "name", "value"),
     required: tuple[str, ...] = ("id",),
     database_location: str | None = None,
+    rejects_table: str | None = None,
 ) -> DataFrame:
     """Append the accepted rows of ``lines`` to ``table`` and return the rejects.
 
-    The database and table are created when absent; appending again adds the
-    rows again. The rejects are returned lazily, so the load goes on.
+    The database and tables are created when absent; appending again adds the
+    rows again. The rejects are appended to ``rejects_table``, with file and
+    reason. Without one they are returned lazily.
     """
-    append_table(L.accepted_rows(lines, columns), table, required, database_location)
-    return L.rejected_lines(lines, len(columns))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return L.accepted_rows(rows, columns), L.rejected_lines(rows, len(columns))
+
+    return _append_both(lines.select("file_path", "line_no", "value"), split, table, rejects_table, required, database_location)
 
 
 def load_csv_files(
-    spark: SparkSession, paths: str | list[str], table: str, database_location: str | None = None
+    spark: SparkSession, paths: str | list[str], table: str, database_location: str | None = None, rejects_table: str | None = None
 ) -> DataFrame:
     """Load text files matching ``paths`` into ``table``; returns the rejects."""
-    return load_lines_to_table(read_lines(spark, paths), table, database_location=database_location)
+    return load_lines_to_table(read_lines(spark, paths), table, database_location=database_location, rejects_table=rejects_table)
 
 
 def load_typed_lines(
-    lines: DataFrame, columns: list[Column], table: str, database_location: str | None = None
+    lines: DataFrame, columns: list[Column], table: str, database_location: str | None = None, rejects_table: str | None = None
 ) -> DataFrame:
     """Append the lines that fit the declared columns to ``table`` and return the rejects.
 
-    A null in a REQUIRED column fails the write as a whole.
+    A null in a REQUIRED column fails the write as a whole. The rejects are
+    appended to ``rejects_table``; without one they are returned lazily.
     """
-    classified = typed_load(lines, columns)
     required = [c.name for c in columns if c.required]
-    append_table(accepted(classified), table, required, database_location)
-    return rejected(classified)
+    return _append_both(typed_load(lines, columns), lambda rows: (accepted(rows), rejected(rows)), table, rejects_table, required, database_location)
 
 
 def load_folders(
@@ -72,13 +103,13 @@ def load_folders(
 ) -> DataFrame:
     """Load text files into one typed table each: ``globs`` names the files of every table.
 
-    The columns come from ``declared``. Returns the rejected lines of all tables.
+    The columns come from ``declared``. The rejected lines of all tables are
+    appended to the table ``rejected_lines`` of the same database, which is returned.
     """
-    rejects = [
-        load_typed_lines(read_lines(spark, glob), declared_schema(declared, name), f"{database}.{name}", database_location)
-        for name, glob in globs.items()
-    ]
-    return reduce(DataFrame.unionByName, rejects)
+    rejects = f"{database}.rejected_lines"
+    for name, glob in globs.items():
+        load_typed_lines(read_lines(spark, glob), declared_schema(declared, name), f"{database}.{name}", database_location, rejects)
+    return spark.table(rejects)
 
 
 def append_or_report(
@@ -158,6 +189,12 @@ def daily_load(lines: DataFrame, target: str, day: str) -> None:
 
 # ---------------------------------------------------------------- mask
 
+def _log_preview(df: DataFrame, rows: int) -> None:
+    if rows:
+        for row in preview(df, rows).collect():
+            log.info("preview: %s", row)
+
+
 def mask_dataset(
     spark: SparkSession,
     input_path: str,
@@ -174,9 +211,7 @@ def mask_dataset(
     """
     df = spark.read.parquet(input_path)
     masked = mask_if_present(df, column, on_missing)
-    if preview_rows:
-        for row in preview(masked, preview_rows).collect():
-            log.info("preview: %s", row)
+    _log_preview(masked, preview_rows)
     write_parquet(masked, output_path, mode="overwrite", inputs=[input_path])
     return masked
 
@@ -199,10 +234,12 @@ def generate_contacts(
     n: int = 100,
     seed: int | None = None,
     partitions: int | None = None,
+    preview_rows: int = 5,
 ) -> DataFrame:
-    """Write ``n`` synthetic contacts (ids 1 to n) as Parquet, overwriting."""
+    """Write ``n`` synthetic contacts (ids 1 to n) as Parquet, overwriting, and log a preview of some."""
     ids = spark.range(1, n + 1, numPartitions=partitions)
     df = contacts_from_ids(ids, seed)
+    _log_preview(df, preview_rows)
     write_parquet(df, output_path, mode="overwrite")
     return df
 

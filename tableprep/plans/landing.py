@@ -103,6 +103,13 @@ WHERE len(f) >= 3
 """
 
 
+LOADED_FILES_SQL = f"""
+SELECT file_path, {strip('f[1]')} AS id, {strip('f[2]')} AS name, {strip('f[3]')} AS value
+FROM (SELECT file_path, string_split(value, ',') AS f FROM csv_lines WHERE line_no <> 1)
+WHERE len(f) >= 3
+"""
+
+
 def load_csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load all landing lines into a new string table and read it back by name."""
     from tableprep.plans.jobs import load_lines_to_table
@@ -408,8 +415,9 @@ def load_typed_measures(spark: SparkSession, folder: str) -> DataFrame:
 
     columns = declared_schema(read_table(spark, folder, "load_columns"), "measures")
     lines = csv_lines(spark, folder).where(F.col("file_path").startswith("incoming/measures/"))
-    table = f"{new_table_name('landing')}.measures"
-    load_typed_lines(lines, columns, table, database_location=new_run_dir(spark, "db"))
+    database = new_table_name("landing")
+    table = f"{database}.measures"
+    load_typed_lines(lines, columns, table, new_run_dir(spark, "db"), rejects_table=f"{database}.rejected_lines")
     return spark.table(table)
 
 

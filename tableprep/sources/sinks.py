@@ -12,9 +12,11 @@ committed output. Two guards are added on top:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _qualify(spark: SparkSession, path: str) -> str:
@@ -30,6 +32,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def committed_folders(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers n of the folders ``<column>=<n>`` under ``path`` that a finished job wrote, in order."""
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(path)
+    fs = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(parent):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(parent) if fs.exists(jvm.org.apache.hadoop.fs.Path(f.getPath(), "_SUCCESS"))]
+    return sorted(int(n.removeprefix(f"{column}=")) for n in names if n.startswith(f"{column}="))
+
+
 def check_disjoint(spark: SparkSession, output: str, inputs: list[str]) -> None:
     """Raise ValueError when ``output`` overlaps any of ``inputs``."""
     out = _qualify(spark, output)
@@ -122,3 +135,40 @@ def append_table(
     create_table_if_absent(spark, table, df.schema, required, database_location)
     columns = [f"`{c}`" for c in spark.table(table).columns]
     guard_required(df, required).select(*columns).write.insertInto(table)
+
+
+def append_run(
+    df: DataFrame,
+    table: str,
+    run: str,
+    required: list[str] | tuple[str, ...] = (),
+    database_location: str | None = None,
+) -> None:
+    """Append the rows of one run to a named table exactly once, however often the run is repeated.
+
+    The table has a partition for each run. The rows and the run's name are
+    committed together, and a repeated run replaces its own partition only.
+    """
+    if not re.fullmatch(r"[\w.+:-]+", run, re.ASCII):
+        raise ValueError(f"{run!r} can't name a run")
+    spark = df.sparkSession
+    schema = StructType([*df.schema.fields, StructField("run", StringType())])
+    create_table_if_absent(spark, table, schema, required, database_location, ["run"])
+    columns = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "run")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run = '{run}') SELECT {columns} FROM {{rows}}", rows=guard_required(df, required))
+
+
+QUOTED_CSV = {
+    "header": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": "\0",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_quoted_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write CSV files that keep every text, each with a header line.
+
+    Fields with a comma, quote or line end are quoted, and quotes inside are
+    doubled. A null is an empty field, and an empty text a pair of quotes.
+    Readers can't split such files, so their length is limited.
+    """
+    df.write.options(**QUOTED_CSV, nullValue="", emptyValue='""', maxRecordsPerFile=rows_per_file).csv(path)
