@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 1 << 12
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F | 1)
 
@@ -136,7 +136,7 @@ def window_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a text column into blocks of about `size` bytes; a longer text is a block of its own."""
+    """Cut a text column into blocks of about `size` bytes and BLOCK_DOCS texts at most; a longer text is a block of its own."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     if not len(texts):
@@ -149,16 +149,11 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(texts):
         last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
-        last = min(last, len(texts))
+        last = min(last, row + BLOCK_DOCS, len(texts))
         yield Block(slice(row, last), data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row])
         row = last
 
 
-def per_doc(doc: np.ndarray, docs: int, weights: np.ndarray | None = None) -> np.ndarray:
-    """Rows or summed weights of each document."""
-    return np.bincount(doc, weights, docs) if weights is not None else np.bincount(doc, minlength=docs)
-
-
 def byte_sums(block: Block, table: np.ndarray) -> np.ndarray:
     """Per document, the sum of table[byte] over its bytes."""
     sums = np.zeros(len(block.data) + 1, np.int64)
@@ -177,11 +172,3 @@ def repeated(doc: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     any_other[order[1:]] = same
     any_other[order[:-1]] |= same
     return any_other, later
-
-
-def covered(at: np.ndarray, size: int, n_words: int) -> np.ndarray:
-    """Which of n_words words lie in a run of `size` words that starts at one of the positions."""
-    marks = np.zeros(n_words + 1, np.int64)
-    np.add.at(marks, at, 1)
-    np.add.at(marks, at + size, -1)
-    return np.cumsum(marks[:-1]) > 0

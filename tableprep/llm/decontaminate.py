@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import Block, blocks, mix
-from tableprep.llm.frames import per_entry
+from tableprep.llm.frames import Shared, per_entry
 from tableprep.sources.tables import read_table
 
 BUCKETS = 8192
@@ -140,7 +140,7 @@ def prepare_items(ids: list[int], texts: pa.Array, space: np.ndarray, stride: in
 
 
 def leaks(
-    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", cosine: float = 0.7, share: float = 0.75, items_at_once: int = 2000
+    docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", cosine: float = 0.6, share: float = 0.6, items_at_once: int = 2000
 ) -> DataFrame:
     """doc_id, item_id, matched (share of the item's words found in order) and cosine, one row for each pair.
 
@@ -159,7 +159,7 @@ def leaks(
         part = wanted.offset(after).limit(items_at_once).toArrow()
         texts = part.column("text").combine_chunks()
         texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-        shared = spark.sparkContext.broadcast((space, rarity, prepare_items(part.column("item_id").to_pylist(), texts, space)))
+        shared = Shared(spark, (space, rarity, prepare_items(part.column("item_id").to_pylist(), texts, space)))
 
         def search(block, batch, shared=shared):
             space, rarity, items = shared.value
@@ -174,7 +174,7 @@ def leaks(
                 use = np.flatnonzero((lengths == size) | (size == SIZE))
                 vectors, windows = items.vectors[use], items.windows[use]
                 doc, begins, ends = window_ends(block, 1, int(size))
-                near = known[ends] - known[begins] >= 0.6 * (every[ends] - every[begins])
+                near = known[ends] - known[begins] >= (share - 0.1) * (every[ends] - every[begins])
                 doc, begins, ends = doc[near], begins[near], ends[near]
                 for low in range(0, len(doc), 4096):
                     words = window_words(hashes, begins[low : low + 4096], ends[low : low + 4096])
@@ -189,8 +189,9 @@ def leaks(
                         found = hashes[max(block.first[d], start - slack) : min(block.first[d + 1], start + len(item) + slack)].tolist()
                         same = common_words(item, found) / len(item)
                         answer = item[-max(1, len(item) // 4) :]
-                        # An answer of one word turns up in unrelated text too.
-                        if same >= share or (same >= 0.55 and len(answer) > 1 and common_words(answer, found) >= 0.8 * len(answer)):
+                        # One word more than the share, as a few words of a short item meet by chance. An answer of one word does, too.
+                        enough = min(1, share + 1 / len(item))
+                        if same >= enough or (same >= 0.55 and len(answer) > 1 and common_words(answer, found) >= 0.8 * len(answer)):
                             best[d, k] = max(best.get((d, k), (0, 0)), (same, float(near[i, j])))
             found = [(ids[d], items.ids[k], same, near) for (d, k), (same, near) in best.items()]
             return list(zip(*found, strict=True)) or [[]] * 4

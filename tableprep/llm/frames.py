@@ -6,12 +6,31 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.llm.arrays import Block, blocks
-from tableprep.workspace import new_run_dir
+
+
+class Shared:
+    """A value that every task reads. Its classes travel along, so this package need not be installed on the executors."""
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._sent, self._value = spark.sparkContext.broadcast(cloudpickle.dumps(value)), None
+
+    def __getstate__(self) -> dict:
+        return {"_sent": self._sent, "_value": None}
+
+    @property
+    def value(self):
+        if self._value is None:
+            self._value = cloudpickle.loads(self._sent.value)
+        return self._value
+
+    def unpersist(self) -> None:
+        self._sent.unpersist()
 
 
 def free_name(df: DataFrame, base: str) -> str:
@@ -22,17 +41,6 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def saved(df: DataFrame, tag: str) -> DataFrame:
-    """The rows written as Parquet to a new folder under spark.checkpoint.dir, and read from there.
-
-    It cuts the lineage: later steps, and tasks of lost executors, read the
-    files instead of computing the rows again.
-    """
-    path = new_run_dir(df.sparkSession, tag)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column | str, parts: int) -> Column:
     """In which fifth (or other part) of all ids an id falls: crc32 of its text, modulo parts."""
     key = F.col(key) if isinstance(key, str) else key

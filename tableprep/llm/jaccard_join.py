@@ -3,53 +3,68 @@
 All n-grams have one global order, that of their hashes. It is cut into
 fragments, and so is every document's set:
 
-1. Two sets within the threshold differ in few n-grams. Cut into more fragments
+1. A linked set has few n-grams that no other set has. A slice of the global
+   order shows how many each set has at least, which settles most documents: they
+   are linked with nothing.
+2. Two sets within the threshold differ in few n-grams. Cut into more fragments
    than that, at least one fragment is equal in both. Documents that share a
    fragment are candidates; common phrases alone don't make any, as the rest of
    their fragment differs.
-2. For a candidate pair the overlap is counted in each fragment separately and
+3. For a candidate pair the overlap is counted in each fragment separately and
    summed. That count is exact.
 
-Equal sets are one node from the start. Of the documents that share a fragment,
-each is first compared with a central one. Only documents that this leaves in
-different groups are compared with each other, after a bit sketch has ruled out
-pairs that differ too much. So a large group of copies costs about one
-comparison for each of them, and no link between groups is missed.
+Equal sets are one node from the start, whose text is that of the smallest id. Of
+the nodes that share a fragment, each is first compared with a central one. Only
+nodes that this leaves in different groups are compared with each other, after a
+bit sketch has ruled out pairs that differ too much. So a large group of copies
+costs about one comparison for each of them, and no link between groups is missed.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm.arrays import Block, mix, window_hashes
-from tableprep.llm.components import components
-from tableprep.llm.frames import per_document, per_entry, saved
+from tableprep.llm.arrays import BLOCK_DOCS, Block, mix, window_hashes
+from tableprep.llm.frames import per_document, per_entry
+from tableprep.operators.components import components
 from tableprep.sources.tables import read_table
+from tableprep.workspace import Scratch
 
 SKETCH_BITS = 1024
 PARTS = 8
 GROUP_BLOCK = 1024
+PAIRS_AT_ONCE = 1 << 20
+DOC_BITS = np.uint64(BLOCK_DOCS.bit_length() - 1)
 
 
 def ngram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, hash) of each distinct n-gram, in order of both. A text of fewer words is one n-gram."""
+    """(document, hash) of each distinct n-gram, in order of both. A text of fewer words is one n-gram.
+
+    The document's number takes the place of the lowest bits of the hash, so
+    that one sort of plain integers orders both.
+    """
     hashes = block.word_hashes(lower=True)
     doc, _, found = block.windows(hashes, size)
-    for i in np.flatnonzero((block.n_words > 0) & (block.n_words < size)):
-        whole = window_hashes(hashes, block.first[i : i + 1], int(block.n_words[i]))
-        doc, found = np.append(doc, i), np.append(found, mix(whole + np.uint64(block.n_words[i])))
-    order = np.lexsort((found, doc))
-    doc, found = doc[order], found[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (found[1:] != found[:-1])
-    return doc[new], found[new]
-
-
-def describe_sets(block: Block, size: int) -> list:
-    """Size of each document's set, two hashes of the whole set, and its sketch: a parity for each of many buckets."""
+    docs, parts = [doc], [found]
+    for words in range(1, size):
+        short = np.flatnonzero(block.n_words == words)
+        docs.append(short)
+        parts.append(mix(window_hashes(hashes, block.first[short], words) + np.uint64(words)))
+    doc, found = np.concatenate(docs).astype(np.uint64), np.concatenate(parts)
+    both = np.sort(doc << (np.uint64(64) - DOC_BITS) | found >> DOC_BITS)
+    both = both[np.diff(both, prepend=~both[:1]) != 0]
+    return (both >> (np.uint64(64) - DOC_BITS)).astype(np.int64), both << DOC_BITS
+
+
+def describe_sets(block: Block, size: int, percent: int) -> list:
+    """Size of each document's set, two hashes of the whole set, a sketch of it, and its n-grams in the first slice of the order.
+
+    The sketch is a parity for each of many buckets. The slice is wide enough to
+    hold more n-grams than a linked set can have for itself.
+    """
     doc, found = ngram_sets(block, size)
     ends = np.searchsorted(doc, np.arange(block.docs + 1))
     whole = []
@@ -57,10 +72,13 @@ def describe_sets(block: Block, size: int) -> list:
         total = np.zeros(len(found) + 1, np.uint64)
         np.cumsum(mix(found + np.uint64(salt)), out=total[1:])
         whole.append((total[ends[1:]] - total[ends[:-1]]).view(np.int64))
-    cells = doc * SKETCH_BITS + (found & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    cells = doc * SKETCH_BITS + (found >> DOC_BITS & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
     bits = np.bincount(cells, minlength=block.docs * SKETCH_BITS).astype(np.uint8) & 1
     sketch = np.packbits(bits.reshape(block.docs, SKETCH_BITS), axis=1)
-    return [np.diff(ends), *whole, pa.array([row.tobytes() for row in sketch], pa.binary())]
+    sliced = found < np.uint64(min(200, 3 * (100 - percent)) * ((1 << 64) // 200))
+    begins = np.concatenate([[0], np.cumsum(sliced)])[ends]
+    slices = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(found[sliced].view(np.int64)))
+    return [np.diff(ends), *whole, pa.array([row.tobytes() for row in sketch], pa.binary()), slices]
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -71,8 +89,8 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array([*edges, edges[-1] * 100 // percent + 1])
 
 
-def fragment_keys(block: Block, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, key) of the fragments of each set. Sets within the threshold, but not equal, share a key.
+def fragment_keys(block: Block, size: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, key, size of its set) of the fragments of each set. Sets within the threshold, but not equal, share a key.
 
     A set is cut for its own band of sizes and for the next one, where larger
     partners are. d + 1 + e fragments leave at least 1 + e equal ones in sets
@@ -82,7 +100,7 @@ def fragment_keys(block: Block, size: int, percent: int) -> tuple[np.ndarray, np
     doc, found = ngram_sets(block, size)
     sizes = np.bincount(doc, minlength=block.docs)
     edges = size_bands(percent, int(sizes.max(initial=1)))
-    docs, keys = [], []
+    docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for ahead in (0, 1):
         band = np.searchsorted(edges, sizes, "right") - 1 + ahead
         edge = np.append(edges, edges[-1] * 100 // percent + 1)
@@ -93,20 +111,30 @@ def fragment_keys(block: Block, size: int, percent: int) -> tuple[np.ndarray, np
         d, h = doc[use], found[use]
         if not len(d):
             continue
-        part = ((h >> np.uint64(32)) * cuts[d].astype(np.uint64)) >> np.uint64(32)
-        new = np.ones(len(d), bool)
-        new[1:] = (d[1:] != d[:-1]) | (part[1:] != part[:-1])
-        at = np.flatnonzero(new)
-        content, d, part = np.add.reduceat(mix(h + np.uint64(3)), at), d[at], part[at]
-        full = np.bincount(d, minlength=block.docs)
-        for i in np.flatnonzero((apart > 0) & (sizes > 0) & (cuts - full > spare)):
-            empty = np.setdiff1d(np.arange(cuts[i], dtype=np.uint64), part[d == i])
-            d, part, content = np.append(d, np.full(len(empty), i)), np.append(part, empty), np.append(content, np.zeros(len(empty), np.uint64))
+        cell = (d << 32) + (((h >> np.uint64(32)) * cuts[d].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+        at = np.flatnonzero(np.diff(cell, prepend=-1))
+        content, cell = np.add.reduceat(mix(h + np.uint64(3)), at), cell[at]
+        full = np.bincount(cell >> 32, minlength=block.docs)
+        sparse = np.flatnonzero((apart > 0) & (sizes > 0) & (cuts - full > spare))
+        every = np.repeat(sparse << 32, cuts[sparse]) + np.arange(cuts[sparse].sum()) - np.repeat(np.cumsum(cuts[sparse]) - cuts[sparse], cuts[sparse])
+        empty = every[~np.isin(every, cell)]
+        cell, content = np.append(cell, empty), np.append(content, np.zeros(len(empty), np.uint64))
+        d, part = cell >> 32, (cell & 0xFFFFFFFF).astype(np.uint64)
         docs.append(d)
         keys.append(mix(content + mix(part + (band[d].astype(np.uint64) << np.uint64(32)))).view(np.int64))
-    if not docs:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.concatenate(docs), np.concatenate(keys)
+    doc = np.concatenate(docs)
+    return doc, np.concatenate(keys), sizes[doc]
+
+
+def _may_link(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct sets (node, n) without those that have too many n-grams for themselves to be linked with another.
+
+    A node is the smallest id of the documents with that set.
+    """
+    grams = sets.select("h1", F.explode("slice").alias("gram")).groupBy("gram").agg(F.min("h1").alias("h1"), F.max("h1").alias("last"))
+    own = grams.where("h1 = last").groupBy("h1").agg(F.count("*").alias("own"))
+    nodes = sets.where("n > 0").groupBy("h1", "h2", "n").agg(F.min("doc_id").alias("node")).join(own, "h1", "left")
+    return nodes.where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n")).select("node", "n")
 
 
 def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -118,48 +146,65 @@ def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return summed.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _sketches(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(rows, SKETCH_BITS // 64)
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Leave out pairs (a, b, n_a, n_b) whose sketches already differ in more places than linked sets can."""
 
     def run(batches):
         for batch in batches:
             n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(n), SKETCH_BITS // 64) for c in ("sketch_a", "sketch_b"))
+            a, b = (_sketches(batch.column(c), len(n)) for c in ("sketch_a", "sketch_b"))
             apart = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
             yield batch.filter(pa.array(apart * (100 + percent) <= (100 - percent) * n)).select(["a", "b", "n_a", "n_b"])
 
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = pairs.join(sketches.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     return pairs.mapInArrow(run, "a long, b long, n_a long, n_b long")
 
 
-def _possible_pairs(shared: DataFrame, percent: int) -> DataFrame:
+def _possible_pairs(shared: DataFrame, percent: int, at_once: int = 1 << 16) -> DataFrame:
     """Pairs of different groups that share a key and that sizes and sketches don't rule out.
 
-    Large keys are cut into blocks, and each task compares two blocks.
+    shared has key, members (how many nodes have it), node, component, n and
+    sketch. Small keys are dealt into lots of about `at_once` rows. Large keys
+    are cut into blocks, and each task compares two blocks.
     """
-    blocks = F.ceil(F.count("*").over(Window.partitionBy("key")) / GROUP_BLOCK).cast("int")
-    cut = shared.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    lots = 1 + shared.count() // at_once
+    cut = shared.withColumn("blocks", F.ceil(F.col("members") / GROUP_BLOCK).cast("int"))
+    cut = cut.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    cut = cut.withColumn("lot", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("key"), F.lit(lots))).otherwise(F.col("key")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = cut.withColumn("other", other).withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def compare(table: pa.Table) -> pa.Table:
-        node, group, n, own = (table.column(c).to_numpy() for c in ("node", "component", "n", "own"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        found = []
-        for i in np.flatnonzero(own == low):
-            rest = (own == high) & (group != group[i]) & ((node > node[i]) if low == high else True)
-            js = np.flatnonzero(rest & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])))
-            apart = np.bitwise_count(sketch[js] ^ sketch[i]).sum(1, dtype=np.int64)
-            js = js[apart * (100 + percent) <= (100 - percent) * (n[js] + n[i])]
-            found.append(np.stack([np.full(len(js), i), js]))
-        i, j = np.concatenate(found, 1) if found else np.zeros((2, 0), int)
+        one_block = table.column("low")[0].as_py() == table.column("high")[0].as_py()
+        order = np.lexsort((table.column("n").to_numpy(), table.column("key").to_numpy()))
+        key, node, group, n, own = (table.column(c).to_numpy()[order] for c in ("key", "node", "component", "n", "own"))
+        sketch = _sketches(table.column("sketch"), len(order))[order]
+        # By key and size: the larger partners of a row follow it directly.
+        place = np.cumsum(np.diff(key, prepend=key[0]) != 0) << 40
+        partners = np.searchsorted(place + n, place + n * 100 // percent, "right") - np.arange(len(n)) - 1
+        before = np.concatenate([[0], np.cumsum(partners)])
+        found, first = [np.zeros((2, 0), int)], 0
+        while first < len(n):
+            last = max(first + 1, int(np.searchsorted(before, before[first] + PAIRS_AT_ONCE, "right")) - 1)
+            i = np.repeat(np.arange(first, last), partners[first:last])
+            j = i + 1 + np.arange(len(i)) + before[first] - before[i]
+            use = (group[i] != group[j]) & (one_block | (own[i] != own[j]))
+            i, j = i[use], j[use]
+            apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(1, dtype=np.int64)
+            use = apart * (100 + percent) <= (100 - percent) * (n[i] + n[j])
+            found.append(np.stack([i[use], j[use]]))
+            first = last
+        i, j = np.concatenate(found, 1)
         i, j = np.where(node[i] < node[j], i, j), np.where(node[i] < node[j], j, i)
         return pa.table({"a": node[i], "b": node[j], "n_a": n[i], "n_b": n[j]})
 
-    columns = dealt.select("key", "low", "high", "own", "node", "component", "n", "sketch")
-    return columns.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long, n_a long, n_b long").distinct()
+    columns = dealt.select("lot", "low", "high", "key", "own", "node", "component", "n", "sketch")
+    return columns.groupBy("lot", "low", "high").applyInArrow(compare, "a long, b long, n_a long, n_b long").distinct()
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,25 +213,25 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     Words are compared without regard to the case of A to Z. Documents without
     words are linked with nothing. Ids are whole numbers and should be unique.
     """
+    scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    described = per_document(rows, lambda b, _: describe_sets(b, size), "n long, h1 long, h2 long, sketch binary")
-    described = saved(described, "sets")
-    some = described.where("n > 0")
-    same = some.groupBy("h1", "h2", "n").agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"))
-    nodes = saved(same, "nodes")
-    member = saved(some.join(nodes.drop("sketch"), ["h1", "h2", "n"]).select("doc_id", "node", "n"), "members")
+    fields = "n long, h1 long, h2 long, sketch binary, slice array<long>"
+    sets = scratch.save(per_document(rows, lambda b, _: describe_sets(b, size, percent), fields), "sets")
+    nodes = scratch.save(_may_link(sets, percent), "nodes")
+    kept = nodes.select(F.col("node").alias("doc_id"))
+    sketches = scratch.save(sets.join(kept, "doc_id").select(F.col("doc_id").alias("node"), "sketch"), "sketches")
+    described = scratch.save(sets.select("doc_id", "n", "h1", "h2"), "described")
+    scratch.drop(sets)
 
     def keys(block, batch):
-        doc, key = fragment_keys(block, size, percent)
-        return [key, batch.column(0).to_numpy()[doc]]
+        doc, key, n = fragment_keys(block, size, percent)
+        return [key, batch.column(0).to_numpy()[doc], n]
 
-    by_key = Window.partitionBy("key")
-    found = per_entry(rows, keys, "key long, doc_id long")
-    repeated = found.withColumn("first", F.min("doc_id").over(by_key)).withColumn("last", F.max("doc_id").over(by_key)).where("first <> last")
-    shared = saved(repeated.select("key", "doc_id"), "shared").join(member, "doc_id").groupBy("key", "node").agg(F.first("n").alias("n"))
-    shared = saved(shared.withColumn("members", F.count("*").over(by_key)).where("members > 1"), "candidates")
-
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
+    texts = scratch.save(rows.join(kept, "doc_id"), "texts")
+    fragments = scratch.save(per_entry(texts, keys, "key long, node long, n long"), "fragments")
+    members = fragments.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = scratch.save(fragments.join(members, "key"), "shared")
+    scratch.drop(fragments)
 
     def parts(block, batch):
         doc, found = ngram_sets(block, size)
@@ -195,30 +240,33 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(found)), pa.int32()), pa.array(found.view(np.int64)))
         return [batch.column(0).to_numpy()[cell[at] // PARTS], cell[at] % PARTS, lists]
 
-    parts = saved(per_entry(rows.join(wanted, "doc_id", "left_semi"), parts, "node long, part long, found array<long>"), "parts")
+    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
+    parts = scratch.save(per_entry(texts.join(wanted, "doc_id", "left_semi"), parts, "node long, part long, found array<long>"), "parts")
+    scratch.drop(texts)
 
-    # The document that shares most is the centre of each key's documents: in a group of edited copies, the original.
-    weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
-    weighed = shared.join(weight, "node")
+    # The node that shares most is the centre of each key's nodes: in a group of edited copies, the original.
+    weighed = shared.join(shared.groupBy("node").agg(F.sum("members").alias("weight")), "node")
     centre = weighed.groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("c"))
-    star = weighed.join(centre, "key").where("node <> c.node").select(
+    star = shared.join(centre, "key").where("node <> c.node").select(
         F.col("c.node").alias("a"), F.col("node").alias("b"), F.col("c.n").alias("n_a"), F.col("n").alias("n_b")
     )
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    likely = _plausible(star.where(alike).distinct(), nodes, percent)
-    links = saved(_linked(likely, parts, percent), "links")
-    groups = components(links)
+    links = scratch.save(_linked(_plausible(star.where(alike).distinct(), sketches, percent), parts, percent), "links")
+    groups = components(links, scratch)
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = grouped.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key)).where("low <> high")
-    apart = apart.select("key", "node", "component", "n").join(nodes.select("node", "sketch"), "node")
-    more = saved(_linked(_possible_pairs(apart, percent), parts, percent), "links")
-    groups = components(links.unionByName(more))
-
-    named = member.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
-    return described.select("doc_id", F.col("n").alias("n_shingles")).join(named, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
+    spread = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = scratch.save(grouped.join(spread.select("key"), "key").join(sketches, "node"), "apart")
+    more = scratch.save(_linked(_possible_pairs(apart, percent), parts, percent), "links")
+    groups = components(links.unionByName(more), scratch)
+
+    # Documents of one set, the node's own among them, have the same hashes.
+    named = groups.join(described.withColumnRenamed("doc_id", "node"), "node").select("h1", "h2", "n", "component")
+    same = described.where("n > 0").groupBy("h1", "h2", "n").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    same = same.join(named, ["h1", "h2", "n"], "left").where("copies > 1 or component is not null")
+    same = same.select("h1", "h2", "n", F.coalesce("component", "node").alias("component_id"))
+    result = described.join(same, ["h1", "h2", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return scratch.finish(result, "groups")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

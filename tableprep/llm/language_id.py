@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm import symbols
-from tableprep.llm.frames import fold, free_name, per_document
+from tableprep.llm.frames import Shared, fold, free_name, per_document
 from tableprep.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -84,7 +84,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
     A text that is null or has no letter is 'und' with score 0, as is every text
     if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     letters = free_name(docs, "letters")
     marked = docs.withColumn(letters, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
 

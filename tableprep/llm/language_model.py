@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import Block, blocks
-from tableprep.llm.frames import fold, per_entry, saved
+from tableprep.llm.frames import Shared, fold
 from tableprep.llm.recurrent_model import Learner, Recurrent
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 END = 0  # no word hashes to 0 in practice
 
@@ -93,7 +94,7 @@ def fit_weights(docs: DataFrame, model: Recurrent, frequent: Frequent, rounds: i
     """
     spark = docs.sparkSession
     for turn in range(rounds):
-        shared = spark.sparkContext.broadcast((model, frequent))
+        shared = Shared(spark, (model, frequent))
 
         def run(batches, shared=shared, rate=0.01 * (1 - turn / rounds)):
             start, frequent = shared.value
@@ -137,7 +138,7 @@ def score_documents(
     """doc_id, n_tokens, n_known, train_tokens, base_score (by counts alone) and score, both as log10 probabilities.
 
     training says which documents the counts and the model learn from. Both
-    learn from all of their text.
+    learn from all of their text. Rows with equal ids are scored one by one.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"), training.alias("training"))
@@ -151,7 +152,7 @@ def score_documents(
     model = Recurrent.start(counts[:outputs] if outputs else np.ones(1), others, end=0)
     if outputs:
         model = fit_weights(rows.where("training"), model, frequent)
-    shared = spark.sparkContext.broadcast((model, frequent))
+    shared = Shared(spark, (model, frequent))
 
     def score(batches):
         model, frequent = shared.value
@@ -164,24 +165,20 @@ def score_documents(
             sums = [np.concatenate([[0], np.cumsum(x)])[starts] for x in (known, weight, weight * (ids == model.words), ids == model.words)]
             columns = [batch.column(0), pa.array(np.diff(starts)), *[pa.array(np.diff(x).astype(float)) for x in sums]]
             columns.append(pa.array(model.score(ids, starts) / np.log(10)))
+            ends = np.concatenate([[0], np.cumsum(~known)])[starts]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[~known].view(np.int64))))
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_tokens", "known", "weight", "other_weight", "others", "neural"]
-    scored = rows.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, known double, weight double, other_weight double, others double, neural double")
-
-    def rare(block, batch):
-        hashes = block.word_hashes(lower=True)
-        at = np.flatnonzero(~shared.value[1].find(hashes)[1])
-        doc = np.searchsorted(block.first, at, "right") - 1
-        return [batch.column(0).to_numpy()[doc], hashes[at].view(np.int64)]
-
-    looked = per_entry(rows.select("doc_id", "text"), rare, "doc_id long, word long").join(counted, "word", "left")
-    tail = looked.groupBy("doc_id").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("tail"), F.count("n").alias("tail_known")
-    )
+    names = ["doc_id", "n_tokens", "known", "weight", "other_weight", "others", "neural", "rare"]
+    fields = "doc_id long, n_tokens long, known double, weight double, other_weight double, others double, neural double, rare array<long>"
+    scored = rows.select("doc_id", "text").mapInArrow(score, fields).withColumn("row", F.monotonically_increasing_id())
+    # Stored rows keep their numbers, so rare words find back to their own row even where ids are equal.
+    scored = saved(scored, "scored")
+    looked = scored.select("row", F.explode("rare").alias("word")).join(counted, "word", "left")
+    tail = looked.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("tail"), F.count("n").alias("tail_known"))
     tail_weight, tail_known = F.coalesce("tail", F.lit(0.0)), F.coalesce("tail_known", F.lit(0))
     everything, remaining = np.log10(total + 0.5 * (vocabulary + 1)), np.log10(others + 0.5 * (kinds + 1))
-    return scored.join(tail, "doc_id", "left").select(
+    return scored.join(tail, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known").cast("long") + tail_known).alias("n_known"),

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprep.llm.frames import saved
 from tableprep.llm.tokenize import encoded_texts, read_tokenizer, tokenizer_path
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 
 def cut(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,18 +112,20 @@ def plan_patterns(demand: np.ndarray, rounds: int = 400) -> list[tuple[np.ndarra
     return plan
 
 
-def place(pieces: DataFrame, capacity: int = 2048, step: int = 16, spread: int = 64) -> DataFrame:
+def place(pieces: DataFrame, capacity: int = 2048, step: int = 16, ranked: int = 50_000) -> DataFrame:
     """Add sequence_id and offset to each piece; a sequence holds at most `capacity` ids without gaps.
 
     The pieces must be stored, as they are read several times. Their columns
     doc_id, start and length decide the result, so a repeated task gives the
-    same rows.
+    same rows. The pieces of one size are numbered in parts of about `ranked`,
+    so that no task gets all of a frequent size, such as full pieces.
     """
     spark = pieces.sparkSession
-    keyed = pieces.withColumn("_size", F.ceil(F.col("length") / step).cast("long")).withColumn(
-        "_salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(spread))
-    )
-    counts = keyed.groupBy("_size", "_salt").agg(F.count("*").alias("n")).collect()  # at most capacity / step x spread rows
+    keyed = pieces.withColumn("_size", F.ceil(F.col("length") / step).cast("long"))
+    sizes = keyed.groupBy("_size").agg((1 + F.floor(F.count("*") / ranked)).alias("_parts"))  # at most capacity / step rows
+    parts = F.broadcast(spark.createDataFrame(sizes.collect(), "_size long, _parts long"))
+    keyed = keyed.join(parts, "_size").withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start"), F.col("_parts"))).drop("_parts")
+    counts = keyed.groupBy("_size", "_salt").agg(F.count("*").alias("n")).collect()  # one row for each part
     demand, tally = np.zeros(-(-capacity // step), np.int64), {(r._size, r._salt): r.n for r in counts}
     begins = []
     for size, salt in sorted(tally):
@@ -138,7 +140,7 @@ def place(pieces: DataFrame, capacity: int = 2048, step: int = 16, spread: int =
                 ranges.append((int(i) + 1, int(seen[i]), int(seen[i]) + n, int(pattern[i]), sequence))
             seen[i] += n
         sequence += times
-    # Both tables have a bounded size: sizes x spread rows, and one row for each size in each pattern.
+    # Both tables are small: a row for each part, and one for each size in each pattern.
     begins = F.broadcast(spark.createDataFrame(begins, "_size long, _salt long, _begin long"))
     ranges = F.broadcast(spark.createDataFrame(ranges, "_size long, _from long, _to long, _each long, _first long"))
     order = Window.partitionBy("_size", "_salt").orderBy("doc_id", "start")

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import Block, byte_sums, repeated
-from tableprep.llm.frames import fold, per_document, saved
+from tableprep.llm.frames import fold, per_document
 from tableprep.llm.quality_rules import count_rules
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 STATISTICS = (
     "words", "word_length", "symbols", "repeated_lines", "looping_words", "repeated_words",

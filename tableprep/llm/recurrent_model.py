@@ -20,6 +20,13 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -76,16 +83,28 @@ class Recurrent:
         new = np.tanh(x[:, 2 * n :] + (reset * h) @ w["state"])
         return keep * h + (1 - keep) * new, keep, reset, new
 
+    def _by_class(self, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(class of each target, targets with an output of their own in order of class, where each class ends)."""
+        classes = len(self.weights["word"])
+        group = np.where(target == self.words, classes, target // WITHIN)
+        order = np.argsort(group.astype(np.int16) if classes < 1 << 15 else group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(classes + 1))
+        return group, order[ends[0] : ends[-1]], ends - ends[0]
+
+    def _within(self, h: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The outputs for all words of each state's class, for states in order of class."""
+        w, scores = self.weights, np.empty((len(h), WITHIN), np.float32)
+        for c in np.flatnonzero(np.diff(ends)):
+            rows = slice(ends[c], ends[c + 1])
+            np.matmul(h[rows], w["word"][c], out=scores[rows])
+            scores[rows] += w["word_bias"][c]
+        return scores
+
     def log_probability(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log of each target's probability; of the class of all other words, if it is one of those."""
-        w, group = self.weights, np.minimum(target // WITHIN, len(self.weights["word"]))
-        group[target == self.words] = len(w["word"])
-        p = _log_softmax(h @ w["class"] + w["class_bias"])[np.arange(len(h)), group]
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(len(w["word"]) + 1))
-        for c in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[c] : ends[c + 1]]
-            p[rows] += _log_softmax(h[rows] @ w["word"][c] + w["word_bias"][c])[np.arange(len(rows)), target[rows] % WITHIN]
+        group, own, ends = self._by_class(target)
+        p = _log_softmax(h @ self.weights["class"] + self.weights["class_bias"])[np.arange(len(h)), group]
+        p[own] += _log_softmax(self._within(h[own], ends))[np.arange(len(own)), target[own] % WITHIN]
         return p
 
     def score(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -116,7 +135,7 @@ class Recurrent:
         result[order] = total
         return result
 
-    def train(self, ids: np.ndarray, learner: Learner, streams: int = 128, window: int = 16) -> None:
+    def train(self, ids: np.ndarray, learner: Learner, streams: int = 256, window: int = 16) -> None:
         """Truncated backpropagation over whole texts, each closed by an end: every word is predicted once.
 
         The words are read in parallel streams, with the state handed on from window to window.
@@ -136,37 +155,52 @@ class Recurrent:
 
     def _gradients(self, part: np.ndarray, h: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         w, n = self.weights, h.shape[1]
-        grads, past = {k: np.zeros_like(v) for k, v in w.items()}, []
-        for before in part[:, :-1].T:
-            h = h * (before != self.end)[:, None]  # a new text starts afresh
+        words, target = part[:, :-1].T, part[:, 1:].T.reshape(-1)
+        goes_on = (words != self.end)[:, :, None].astype(np.float32)  # a new text starts afresh
+        past = []
+        for before, on in zip(words, goes_on, strict=True):
+            h = h * on
             after, *inner = self.step(before, h)
-            past.append((before, h, *inner))
+            past.append((h, *inner, after))
             h = after
-        outputs = np.concatenate([k * o + (1 - k) * c for _, o, k, _, c in past])
-        target = part[:, 1:].T.reshape(-1)
-        group = np.where(target == self.words, len(w["word"]), target // WITHIN)
-        error = np.exp(_log_softmax(outputs @ w["class"] + w["class_bias"]))
+        old, keep, reset, new, outputs = (np.stack(x) for x in zip(*past, strict=True))
+
+        grads, flat = {}, outputs.reshape(-1, n)
+        each = np.float32(1 / max(1, (target >= 0).sum()))
+        group, own, ends = self._by_class(target)
+        error = _softmax(flat @ w["class"] + w["class_bias"])
         error[np.arange(len(target)), group] -= 1
-        error *= (target >= 0)[:, None] / np.float32(max(1, (target >= 0).sum()))
-        grads["class"], grads["class_bias"] = outputs.T @ error, error.sum(0)
+        error *= (target >= 0)[:, None] * each
+        grads["class"], grads["class_bias"] = flat.T @ error, error.sum(0)
         back = error @ w["class"].T
-        for c in np.unique(group[(group >= 0) & (group < len(w["word"]))]):
-            rows = np.flatnonzero(group == c)
-            inner = np.exp(_log_softmax(outputs[rows] @ w["word"][c] + w["word_bias"][c]))
-            inner[np.arange(len(rows)), target[rows] % WITHIN] -= 1
-            inner /= max(1, (target >= 0).sum())
-            grads["word"][c], grads["word_bias"][c] = outputs[rows].T @ inner, inner.sum(0)
-            back[rows] += inner @ w["word"][c].T
-        back = back.reshape(len(past), -1, n)
-        later = np.zeros_like(h)
+        states, inner = flat[own], _softmax(self._within(flat[own], ends))
+        inner[np.arange(len(own)), target[own] % WITHIN] -= 1
+        inner *= each
+        grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
+        more = np.empty_like(states)
+        for c in np.flatnonzero(np.diff(ends)):
+            rows = slice(ends[c], ends[c + 1])
+            grads["word"][c], grads["word_bias"][c] = states[rows].T @ inner[rows], inner[rows].sum(0)
+            more[rows] = inner[rows] @ w["word"][c].T
+        back[own] += more
+
+        back, later = back.reshape(outputs.shape), np.zeros_like(h)
+        slope_new, slope_keep = (1 - keep) * (1 - new * new), (old - new) * keep * (1 - keep)
+        slope_reset, inputs = old * reset * (1 - reset), np.empty((*words.shape, 3 * n), np.float32)
         for t in range(len(past) - 1, -1, -1):
-            before, old, keep, reset, new = past[t]
             d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
+            d_new = np.multiply(d, slope_new[t], out=inputs[t, :, 2 * n :])
             d_reset_state = d_new @ w["state"].T
-            d_gates = np.concatenate([d * (old - new) * keep * (1 - keep), d_reset_state * old * reset * (1 - reset)], 1)
-            grads["state"] += (reset * old).T @ d_new
-            grads["gates"] += old.T @ d_gates
-            np.add.at(grads["input"], before, np.concatenate([d_gates, d_new], 1))
-            later = (d * keep + d_reset_state * reset + d_gates @ w["gates"].T) * (before != self.end)[:, None]
+            np.multiply(d, slope_keep[t], out=inputs[t, :, :n])
+            np.multiply(d_reset_state, slope_reset[t], out=inputs[t, :, n : 2 * n])
+            later = (d * keep[t] + d_reset_state * reset[t] + inputs[t, :, : 2 * n] @ w["gates"].T) * goes_on[t]
+        inputs, words = inputs.reshape(-1, 3 * n), words.reshape(-1)
+        grads["state"] = (reset * old).reshape(-1, n).T @ inputs[:, 2 * n :]
+        grads["gates"] = old.reshape(-1, n).T @ inputs[:, : 2 * n]
+        # All uses of a word add up in one go; -1 counts for the last row, and its error is zero.
+        words = np.where(words < 0, self.words, words)
+        order = np.argsort(words.astype(np.uint16) if self.words < 1 << 16 else words, kind="stable")
+        at = np.flatnonzero(np.diff(words[order], prepend=-1))
+        grads["input"] = np.zeros_like(w["input"])
+        grads["input"][words[order][at]] = np.add.reduceat(inputs[order], at)
         return grads, h

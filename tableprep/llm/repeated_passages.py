@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableprep.llm.arrays import Block, window_hashes
-from tableprep.llm.frames import per_document, per_entry, saved
+from tableprep.llm.arrays import Block, mix, window_hashes
+from tableprep.llm.frames import per_document, per_entry
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 RUN = 6
 
@@ -37,11 +38,32 @@ def anchored_windows(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, n
     return doc, at, window.view(np.int64), anchor.view(np.int64)
 
 
+def _judged_here(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(route, smaller, other): whether a document of the block with a smaller id, or with any other, has the value.
+
+    Only the document with the smallest id goes the way of its value, where it
+    meets those of other blocks. The rest are settled already and go ways of
+    their own, so a value that very many documents have doesn't fill one task.
+    """
+    order = np.argsort(values, kind="stable")
+    at = np.flatnonzero(np.diff(values[order], prepend=~values[order][:1]))
+    least, most = (np.empty_like(ids) for _ in range(2))
+    if len(at):
+        sizes = np.diff(at, append=len(values))
+        least[order] = np.repeat(np.minimum.reduceat(ids[order], at), sizes)
+        most[order] = np.repeat(np.maximum.reduceat(ids[order], at), sizes)
+    smaller = ids > least
+    own = mix(values.view(np.uint64) + mix(ids.view(np.uint64))).view(np.int64)
+    return np.where(smaller, own, values), smaller, least < most
+
+
 def _anchors(block: Block, batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
     doc, _, _, anchor = anchored_windows(block, size)
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (anchor[1:] != anchor[:-1])
-    return [anchor[new], batch.column(0).to_numpy()[doc[new]]]
+    anchor, ids = anchor[new], batch.column(0).to_numpy()[doc[new]]
+    route, _, other = _judged_here(anchor, ids)
+    return [route, anchor, ids, other]
 
 
 def _listed(batch: pa.RecordBatch, column: int) -> np.ndarray:
@@ -68,8 +90,20 @@ def _kept_words(block: Block, removed: np.ndarray) -> pa.Array:
     return pa.array([data[a : max(a, b - 1)].decode() for a, b in zip(last[:-1].tolist(), last[1:].tolist(), strict=True)])
 
 
-def without_repeats(docs: DataFrame, size: int = 13, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id, n_words, n_removed and kept, the remaining words joined by one space.
+def _kept_text(block: Block, removed: np.ndarray) -> pa.Array:
+    """Each text without its removed passages; every byte outside them stays."""
+    at = np.flatnonzero(removed)
+    inside = np.append(removed[1:], False)[at] & ~np.isin(at + 1, block.first)
+    marks = np.zeros(len(block.data) + 1, np.int8)
+    marks[block.starts[at]] = 1
+    marks[np.where(inside, np.append(block.starts, 0)[at + 1], block.ends[at])] -= 1
+    stays = np.cumsum(marks[:-1], dtype=np.int8) == 0
+    offsets = np.concatenate([[0], np.cumsum(stays)])[block.offsets]
+    return pa.LargeStringArray.from_buffers(block.docs, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(block.data[stays])).cast(pa.string())
+
+
+def without_repeats(docs: DataFrame, size: int = 13, id: str = "doc_id", text: str = "text", joined: bool = True) -> DataFrame:
+    """doc_id, n_words, n_removed and kept: the remaining words joined by one space, or else the text as it was around the cuts.
 
     Windows are judged on the texts as they came, not on what is left of them.
     A null or empty text, and one shorter than a window, loses nothing.
@@ -82,19 +116,21 @@ def without_repeats(docs: DataFrame, size: int = 13, id: str = "doc_id", text: s
     first = whole.groupBy("n", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = saved(whole.join(first, ["n", "whole"]).where("doc_id > first").select("doc_id", F.lit(True).alias("copy")), "copies")
 
-    by_anchor = Window.partitionBy("anchor")
-    anchors = per_entry(rows, lambda b, batch: _anchors(b, batch, size), "anchor long, doc_id long")
-    shared = anchors.withColumn("low", F.min("doc_id").over(by_anchor)).withColumn("high", F.max("doc_id").over(by_anchor))
-    shared = shared.where("low < high").join(copies, "doc_id", "left_anti")
+    by_route = Window.partitionBy("route")
+    anchors = per_entry(rows, lambda b, batch: _anchors(b, batch, size), "route long, anchor long, doc_id long, other boolean")
+    shared = anchors.withColumn("low", F.min("doc_id").over(by_route)).withColumn("high", F.max("doc_id").over(by_route))
+    shared = shared.where("other or low < high").join(copies, "doc_id", "left_anti")
     shared = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
     def windows(block, batch):
         doc, _, window, anchor = anchored_windows(block, size)
         use = np.isin(anchor, _listed(batch, 1))
-        return [window[use], batch.column(0).to_numpy()[doc[use]]]
+        window, ids = window[use], batch.column(0).to_numpy()[doc[use]]
+        route, smaller, _ = _judged_here(window, ids)
+        return [route, window, ids, smaller]
 
-    found = per_entry(rows.join(shared, "doc_id"), windows, "window long, doc_id long", keep=["doc_id", "anchors"])
-    earlier = found.withColumn("first", F.min("doc_id").over(Window.partitionBy("window"))).where("first < doc_id")
+    found = per_entry(rows.join(shared, "doc_id"), windows, "route long, window long, doc_id long, smaller boolean", keep=["doc_id", "anchors"])
+    earlier = found.withColumn("first", F.min("doc_id").over(by_route)).where("smaller or first < doc_id")
     repeats = saved(earlier.groupBy("doc_id").agg(F.collect_set("window").alias("windows")), "repeats")
 
     def remove(block, batch):
@@ -110,7 +146,7 @@ def without_repeats(docs: DataFrame, size: int = 13, id: str = "doc_id", text: s
         n = len(block.starts)
         removed = np.cumsum(np.bincount(at, minlength=n + 1) - np.bincount(at + size, minlength=n + 1))[:n] > 0
         total = np.concatenate([[0], np.cumsum(removed)])
-        return [block.n_words, np.diff(total[block.first]), _kept_words(block, removed)]
+        return [block.n_words, np.diff(total[block.first]), (_kept_words if joined else _kept_text)(block, removed)]
 
     marked = rows.join(repeats, "doc_id", "left").join(copies, "doc_id", "left")
     kept = per_document(marked, remove, "n_words long, n_removed long, kept string", keep=["doc_id", "windows", "copy"])

@@ -260,3 +260,34 @@ def test_empty_tables(spark, docs):
     ):
         assert result.count() == 0
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(none)).collect()} == {"und"}
+
+
+def test_cut_passages_leave_the_other_bytes_alone(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    texts = [passage, f"def f():\n    return 1\n\n{passage}\n\n\tend ", f"  {passage}", f"é\r\n{passage} x  y {passage}", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: r.kept for r in repeated_passages.without_repeats(docs, joined=False).collect()}
+    assert kept == {0: passage, 1: "def f():\n    return 1\n\n\n\n\tend ", 2: "  ", 3: "é\r\n x  y ", 4: "", 5: ""}
+
+
+def test_equal_ids_are_scored_row_by_row(spark):
+    rows = [(1, "a b c d"), (1, "e f"), (2, "a b"), (2, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = language_model.score_documents(docs, F.lit(True), outputs=2, looked_up=3).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known) for r in scored) == [(1, 3, 3), (1, 5, 5), (2, 3, 3), (2, 3, 3)]
+
+
+def test_reworded_items_are_found(spark, docs):
+    random = np.random.default_rng(12)
+    common, names = [f"c{i}" for i in range(20)], [f"w{i}" for i in range(4000)]
+    items, rows = [], []
+    for i in range(60):
+        words = [str(random.choice(common if random.random() < 0.3 else names)) for _ in range(15 + i % 30)]
+        items.append((i, " ".join(words)))
+        for j in random.choice(len(words), round(0.3 * len(words)), replace=False):
+            words[j] = str(random.choice(names))
+        rows.append((i, " ".join([*random.choice(names, 40), *words, *random.choice(common, 10), *random.choice(names, 40)])))
+    rows += [(100 + i, " ".join(random.choice(common if i % 2 else names, 200))) for i in range(60)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert all(a == b for a, b in found) and len(found) >= 0.9 * len(items)
