@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm import decontaminate, jaccard_join, packing, quality_rules, repeated_passages
-from tableprep.llm.frames import free_name, saved
+from tableprep.llm.frames import free_name
 from tableprep.llm.tokenize import read_tokenizer, tokenizer_path
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't listed; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose id isn't listed; rows without an id stay.
+
+    The list is stored first. Spark then knows its size, and needn't move the texts for a short one.
+    """
+    return docs.join(saved(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,14 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 13 words or more that an earlier document has; drop documents of which nothing is left."""
-    kept, removed = free_name(docs, "kept"), free_name(docs, "removed")
-    cut = repeated_passages.without_repeats(docs).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("kept").alias(kept), F.lit(True).alias(removed))
-    joined = docs.join(cut, "doc_id", "left").where(F.col(removed).isNull() | (F.col(kept) != ""))
+    """Cut passages of 13 words or more that an earlier document has; drop documents of which nothing is left.
+
+    White space and line ends around the cuts stay as they were.
+    """
+    kept = free_name(docs, "kept")
+    cut = repeated_passages.without_repeats(docs, joined=False).where("n_removed > 0")
+    cut = saved(cut.select("doc_id", F.col("kept").alias(kept)), "cut")
+    joined = docs.join(cut, "doc_id", "left").where(F.col(kept).isNull() | F.col(kept).rlike("[^\\x20\\x09-\\x0D]"))
     new = {"text": F.coalesce(kept, "text")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col(removed), F.length(kept)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.coalesce(F.length(kept), "n_chars").cast(docs.schema["n_chars"].dataType)
     return joined.withColumns(new).select(*docs.columns)
 
 
