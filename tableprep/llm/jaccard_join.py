@@ -36,7 +36,7 @@ from tableprep.workspace import Scratch
 SKETCH_BITS = 1024
 PARTS = 8
 GROUP_BLOCK = 1024
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 DOC_BITS = np.uint64(BLOCK_DOCS.bit_length() - 1)
 
 
