@@ -430,13 +430,13 @@ def load_typed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejected(typed_load(lines, columns))
 
 
-_INT = r"'^[+-]?[0-9]+$'"
-_DEC = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+INTEGER_SQL = r"'^[+-]?[0-9]+$'"
+DECIMAL_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 MEASURES_SQL = f"""
 SELECT file_path, line_no, value, file_modified, n, c, q, p,
        CASE WHEN n < 3 THEN 'too_few_fields'
-            WHEN q <> '' AND NOT (regexp_full_match(q, {_INT}) AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807) THEN 'bad_integer'
-            WHEN p <> '' AND NOT regexp_full_match(p, {_DEC}) THEN 'bad_float' END AS reason
+            WHEN q <> '' AND NOT (regexp_full_match(q, {INTEGER_SQL}) AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807) THEN 'bad_integer'
+            WHEN p <> '' AND NOT regexp_full_match(p, {DECIMAL_SQL}) THEN 'bad_float' END AS reason
 FROM (SELECT file_path, line_no, value, file_modified, len(f) AS n, {strip('f[1]')} AS c, {strip('f[2]')} AS q, {strip('f[3]')} AS p
       FROM (SELECT *, string_split(value, ',') AS f FROM csv_lines
             WHERE line_no <> 1 AND starts_with(file_path, 'incoming/measures/')))
@@ -513,11 +513,11 @@ SELECT 1 AS field_no, 'code' AS column_name, 'STRING' AS column_type, 'REQUIRED'
        count(*) FILTER (WHERE n < 1) AS missing, 0::BIGINT AS bad_value, 0::BIGINT AS required_null FROM m
 UNION ALL
 SELECT 2, 'quantity', 'INTEGER', 'NULLABLE', count(*), count(*) FILTER (WHERE n < 2),
-       count(*) FILTER (WHERE n >= 2 AND q <> '' AND NOT (regexp_full_match(q, {_INT})
+       count(*) FILTER (WHERE n >= 2 AND q <> '' AND NOT (regexp_full_match(q, {INTEGER_SQL})
                         AND TRY_CAST(q AS HUGEINT) BETWEEN -9223372036854775808 AND 9223372036854775807)), 0 FROM m
 UNION ALL
 SELECT 3, 'price', 'FLOAT', 'NULLABLE', count(*), count(*) FILTER (WHERE n < 3),
-       count(*) FILTER (WHERE n >= 3 AND p <> '' AND NOT regexp_full_match(p, {_DEC})), 0 FROM m
+       count(*) FILTER (WHERE n >= 3 AND p <> '' AND NOT regexp_full_match(p, {DECIMAL_SQL})), 0 FROM m
 """
 
 

@@ -13,6 +13,7 @@ from tableprep.plans.contacts import MASK_THEN_JOIN_REGIONS_SQL, shareable_extra
 from tableprep.plans.landing import MEASURES_SQL, csv_lines
 from tableprep.plans.uploads import DEDUPED_SQL, deduped, upload_events
 from tableprep.sources.tables import read_table
+from tableprep.workspace import saved
 
 
 def measures_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +142,67 @@ LEFT JOIN c ON c.object_name = f.file_path AND c.generation = a.generation
 """
 
 
+def peak_load_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the most file versions and bytes that waited for loading at one moment, and what was left at midnight.
+
+    A version waits from its first upload notification to its first commit.
+    Changes are added up per moment, and running sums start at the total before
+    their minute, so that a busy day is spread over many tasks. Only the
+    totals per minute meet in one.
+    """
+    version = ["object_name", "generation"]
+    files = csv_lines(spark, folder).select(F.col("file_path").alias("object_name")).distinct()
+    uploads = (
+        upload_events(spark, folder)
+        .where(F.col("event_type") == E.FINALIZE)
+        .groupBy(*version)
+        .agg(F.min("publish_time").alias("_from"), F.coalesce(F.max("size_bytes"), F.lit(0)).alias("_size"))
+        .join(files, "object_name", "left_semi")
+    )
+    commits = read_table(spark, folder, "load_commits").groupBy(*version).agg(F.min("committed_at").alias("_to"))
+    waits = saved(uploads.join(commits, version, "left").select("_from", "_to", "_size"), "waits")
+
+    def change(at: str, sign: int) -> Column:
+        return F.struct(F.col(at).alias("at"), F.lit(sign).alias("files"), (sign * F.col("_size")).alias("bytes"))
+
+    waiting = waits.where("_to IS NULL OR _to > _from")
+    changes = waiting.select(F.inline(F.array(change("_from", 1), change("_to", -1)))).where("at IS NOT NULL")
+    ends = waits.agg(F.to_date(F.min("_from")).alias("a"), F.to_date(F.greatest(F.max("_from"), F.max("_to"))).alias("b"))
+    days = F.transform(F.sequence("a", "b"), lambda day: day.cast("timestamp_ntz"))
+    midnights = ends.where("a IS NOT NULL").select(F.explode(days).alias("at"), F.lit(0).alias("files"), F.lit(0).alias("bytes"))
+    moments = changes.unionByName(midnights).groupBy("at").agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    moments = saved(moments.withColumn("minute", F.date_trunc("minute", "at").cast("timestamp_ntz")), "moments")
+
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("minute").agg(F.sum("files").alias("_files"), F.sum("bytes").alias("_bytes"))
+    base = minutes.select("minute", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_files", "_bytes")])
+    so_far = Window.partitionBy("minute").orderBy("at")
+    levels = moments.join(base, "minute").select("at", *[(F.col(f"_{c}") + F.sum(c).over(so_far)).alias(c) for c in ("files", "bytes")])
+    return (
+        levels.groupBy(F.to_date("at").alias("day"))
+        .agg(
+            F.max("files").alias("peak_files"),
+            F.min(F.struct(-F.col("files"), "at")).getField("at").alias("peak_at"),
+            F.max("bytes").alias("peak_bytes"),
+            F.max_by("files", "at").alias("left_over"),
+        )
+    )
+
+
+PEAK_LOAD_BACKLOG_SQL = """
+WITH c AS (SELECT object_name, generation, min(committed_at) AS b FROM load_commits GROUP BY ALL),
+v AS (SELECT u.*, c.b FROM (SELECT object_name, generation, min(publish_time) AS a, coalesce(max(size_bytes), 0) AS size FROM upload_events
+                            WHERE event_type = 'OBJECT_FINALIZE' AND object_name IN (SELECT file_path FROM csv_lines) GROUP BY ALL) u
+      LEFT JOIN c USING (object_name, generation)),
+days AS (SELECT unnest(generate_series(date_trunc('day', min(a)), greatest(max(a), max(b)), INTERVAL 1 DAY)) AS t FROM v),
+m AS (SELECT t FROM days UNION SELECT a FROM v UNION SELECT b FROM v WHERE b > a),
+w AS (SELECT m.t, count(v.a) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes
+      FROM m LEFT JOIN v ON v.a <= m.t AND (v.b IS NULL OR v.b > m.t) GROUP BY m.t)
+SELECT CAST(t AS DATE) AS day, max(files) AS peak_files, arg_min(t, (-files, t)) AS peak_at, max(bytes) AS peak_bytes, arg_max(files, t) AS left_over
+FROM w GROUP BY ALL
+"""
+
+
 def _texts(kind: T.DataType, value: Column, path: str) -> list[tuple[str, Column]]:
     """Every text column in a value, as (path, list of its texts)."""
     if isinstance(kind, T.StringType):

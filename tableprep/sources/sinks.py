@@ -92,14 +92,19 @@ def create_table_if_absent(
     required: list[str] | tuple[str, ...] = (),
     database_location: str | None = None,
     partition_by: list[str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Create the table's database and the table itself when they do not exist."""
+    """Create the table's database and the table itself when they do not exist.
+
+    ``options`` are stored with the table and hold for every later write to it.
+    """
     if "." in table:
         db = table.rsplit(".", 1)[0]
         loc = f" LOCATION '{database_location}'" if database_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{loc}")
+    stored = f" OPTIONS ({', '.join(f"'{k}' '{v}'" for k, v in options.items())})" if options else ""
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_of(schema, required)}) USING parquet{parts}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_of(schema, required)}) USING parquet{stored}{parts}")
 
 
 def guard_required(df: DataFrame, required: list[str] | tuple[str, ...]) -> DataFrame:
