@@ -5,7 +5,8 @@ decomposition of TF-IDF windows of all documents gives a small space, and each
 benchmark window is searched there among all document windows by cosine. A hit
 counts only if the words bear it out: the longest common subsequence of item and
 document covers most of the item, or a good part of it and nearly all of the
-answer, which is the item's last quarter.
+answer, which is the item's last quarter. So an item is only searched in passages
+that have enough of its words in any order; nothing else could pass.
 
 The decomposition works on a random sketch of SKETCH_ROWS x BUCKETS numbers, the
 sum over all windows, so its size doesn't depend on the corpus.
@@ -13,6 +14,7 @@ sum over all windows, so its size doesn't depend on the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,8 @@ from tableprep.sources.tables import read_table
 BUCKETS = 8192
 SKETCH_ROWS = 96
 SIZE = 16
+LEAST = 0.55  # share of an item's words that a document with its whole answer must have
+ENTRIES_AT_ONCE = 1 << 20
 KNOWN = np.uint64((1 << 20) - 1)
 
 
@@ -121,22 +125,70 @@ class Items:
     begin: np.ndarray
     vectors: np.ndarray
     windows: np.ndarray  # hashes of each window's words, 0 after the last
-    known: np.ndarray  # by the lowest 20 bits of a word's hash: does an item have it?
+    place: np.ndarray  # by the lowest 20 bits of a word's hash: its number among the items' words, or -1
+    holders: np.ndarray  # items that have word i, once for each time: holders[first_holder[i]:first_holder[i + 1]]
+    first_holder: np.ndarray
+
+    def slack(self, item: int) -> int:
+        """How many words before and after an item's place still count."""
+        return 4 + len(self.words[item]) // 5
 
 
 def prepare_items(ids: list[int], texts: pa.Array, space: np.ndarray, stride: int = 5) -> Items:
-    words, item, begin, windows = [], [], [], []
-    known = np.zeros(1 << 20, bool)
+    words, item, begin, windows, short, owner = [], [], [], [], [], []
     for block in blocks(texts):
         hashes = block.word_hashes(lower=True)
-        known[hashes & KNOWN] = True
+        short.append((hashes & KNOWN).astype(np.int64))
+        owner.append(np.repeat(np.arange(block.docs), block.n_words) + len(words))
         doc, begins, ends = window_ends(block, stride)
         item.append(doc + len(words))
         begin.append(begins - block.first[doc])
         windows.append(window_words(hashes, begins, ends))
         words += [hashes[a:b].tolist() for a, b in zip(block.first[:-1], block.first[1:], strict=True)]
     windows = np.concatenate(windows)
-    return Items(ids, words, np.concatenate(item), np.concatenate(begin), window_vectors(space, windows), windows, known)
+    found, number = np.unique(np.concatenate(short), return_inverse=True)
+    place = np.full(1 << 20, -1, np.int32)
+    place[found] = np.arange(len(found))
+    holders = np.concatenate(owner)[np.argsort(number, kind="stable")]
+    first_holder = np.concatenate([[0], np.cumsum(np.bincount(number))])
+    return Items(ids, words, np.concatenate(item), np.concatenate(begin), window_vectors(space, windows), windows, place, holders, first_holder)
+
+
+def passages_with_words(block: Block, place: np.ndarray, items: Items, least: float) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """(document, begin, end, which items): passages that have at least that share of each of these items' words.
+
+    place: items.place of each word. Passages overlap so far that one of them holds
+    any stretch as long as the longest item with its slack.
+    """
+    step = max(len(w) + 2 * items.slack(i) for i, w in enumerate(items.words))
+    count = np.maximum(-(-block.n_words // step) - 1, 1)
+    first = np.concatenate([[0], np.cumsum(count)])
+    at = np.flatnonzero(place >= 0)
+    doc = np.searchsorted(block.first, at, "right") - 1
+    cell = (at - block.first[doc]) // step
+    # Each word lies in the passage that begins with its cell, and in the one before.
+    both = np.concatenate([first[doc] + np.minimum(cell, count[doc] - 1), first[doc] + np.maximum(cell - 1, 0)])
+    words = len(items.first_holder) - 1
+    entry = np.sort(both * words + np.tile(place[at], 2))
+    passage, word = np.divmod(entry[np.diff(entry, prepend=-1) != 0], words)
+    holders = np.diff(items.first_holder)[word]
+    before = np.concatenate([[0], np.cumsum(holders)])[np.searchsorted(passage, np.arange(first[-1] + 1))]
+    ends = np.searchsorted(passage, np.arange(first[-1] + 1))
+    lengths = np.array([max(1, len(w)) for w in items.words])
+    low = 0
+    while low < first[-1]:
+        high = max(low + 1, int(np.searchsorted(before, before[low] + ENTRIES_AT_ONCE, "right")) - 1)
+        high = min(high, low + 1 + ENTRIES_AT_ONCE // len(lengths))
+        some = slice(ends[low], ends[high])
+        n = holders[some]
+        item = items.holders[np.repeat(items.first_holder[word[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        present = np.bincount(np.repeat(passage[some] - low, n) * len(lengths) + item, minlength=(high - low) * len(lengths))
+        enough = present.reshape(-1, len(lengths)) / lengths >= least
+        for i in np.flatnonzero(enough.any(1)):
+            d = int(np.searchsorted(first, low + i, "right")) - 1
+            begin = int(block.first[d] + (low + i - first[d]) * step)
+            yield d, begin, min(begin + 2 * step, int(block.first[d + 1])), enough[i]
+        low = high
 
 
 def leaks(
@@ -166,33 +218,39 @@ def leaks(
             hashes = block.word_hashes(lower=True)
             # A window can only be near an item if words of items carry much of its weight.
             weight = rarity[(hashes % np.uint64(BUCKETS)).astype(np.int64)] ** 2
-            every, known = (np.append(0, np.cumsum(w)) for w in (weight, weight * items.known[hashes & KNOWN]))
-            ids, best = batch.column(0).to_numpy(), {}
+            place = items.place[hashes & KNOWN]
+            every, known = (np.append(0, np.cumsum(w)) for w in (weight, weight * (place >= 0)))
+            ids, best, shares = batch.column(0).to_numpy(), {}, {}
             lengths = (items.windows != 0).sum(1)
-            # An item shorter than SIZE would drown in a window of SIZE words, so it also gets windows of its own length.
-            for size in np.union1d(lengths, SIZE):
-                use = np.flatnonzero((lengths == size) | (size == SIZE))
-                vectors, windows = items.vectors[use], items.windows[use]
-                doc, begins, ends = window_ends(block, 1, int(size))
-                near = known[ends] - known[begins] >= (share - 0.1) * (every[ends] - every[begins])
-                doc, begins, ends = doc[near], begins[near], ends[near]
-                for low in range(0, len(doc), 4096):
-                    words = window_words(hashes, begins[low : low + 4096], ends[low : low + 4096])
-                    near = window_vectors(space, words) @ vectors.T
-                    hits = np.stack(np.nonzero(near >= cosine))
-                    both = (words[hits[0]][:, :, None] == windows[hits[1]][:, None, :]).any(1) & (windows[hits[1]] != 0)
-                    for i, j in hits[:, both.sum(1) >= 0.4 * (windows[hits[1]] != 0).sum(1)].T:
-                        d, k = int(doc[low + i]), int(items.item[use[j]])
-                        item = items.words[k]
-                        slack = 4 + len(item) // 5
-                        start = int(begins[low + i]) - int(items.begin[use[j]])
-                        found = hashes[max(block.first[d], start - slack) : min(block.first[d + 1], start + len(item) + slack)].tolist()
-                        same = common_words(item, found) / len(item)
-                        answer = item[-max(1, len(item) // 4) :]
-                        # One word more than the share, as a few words of a short item meet by chance. An answer of one word does, too.
-                        enough = min(1, share + 1 / len(item))
-                        if same >= enough or (same >= 0.55 and len(answer) > 1 and common_words(answer, found) >= 0.8 * len(answer)):
-                            best[d, k] = max(best.get((d, k), (0, 0)), (same, float(near[i, j])))
+            for d, first, last, chosen in passages_with_words(block, place, items, min(share, LEAST)):
+                stop = int(block.first[d + 1])
+                mine = np.flatnonzero(chosen[items.item])
+                # An item shorter than SIZE would drown in a window of SIZE words, so it also gets windows of its own length.
+                for size in {*lengths[mine].tolist(), SIZE}:
+                    use = mine if size == SIZE else mine[lengths[mine] == size]
+                    vectors, windows = items.vectors[use], items.windows[use]
+                    begins = np.arange(first, max(min(last, stop - size + 1), first + (first == block.first[d])))
+                    ends = np.minimum(begins + size, stop)
+                    near = known[ends] - known[begins] >= (share - 0.1) * (every[ends] - every[begins])
+                    begins, ends = begins[near], ends[near]
+                    for low in range(0, len(begins), 4096):
+                        words = window_words(hashes, begins[low : low + 4096], ends[low : low + 4096])
+                        near = window_vectors(space, words) @ vectors.T
+                        hits = np.stack(np.nonzero(near >= cosine))
+                        both = (words[hits[0]][:, :, None] == windows[hits[1]][:, None, :]).any(1) & (windows[hits[1]] != 0)
+                        for i, j in hits[:, both.sum(1) >= 0.4 * (windows[hits[1]] != 0).sum(1)].T:
+                            k, start = int(items.item[use[j]]), int(begins[low + i]) - int(items.begin[use[j]])
+                            if (d, k, start) not in shares:
+                                item, slack = items.words[k], items.slack(k)
+                                found = hashes[max(block.first[d], start - slack) : min(stop, start + len(item) + slack)].tolist()
+                                same = common_words(item, found) / len(item)
+                                answer = item[-max(1, len(item) // 4) :]
+                                # One word more than the share, as a few words of a short item meet by chance. An answer of one word does, too.
+                                enough = same >= min(1, share + 1 / len(item))
+                                enough = enough or (same >= LEAST and len(answer) > 1 and common_words(answer, found) >= 0.8 * len(answer))
+                                shares[d, k, start] = same if enough else 0
+                            if shares[d, k, start]:
+                                best[d, k] = max(best.get((d, k), (0, 0)), (shares[d, k, start], float(near[i, j])))
             found = [(ids[d], items.ids[k], same, near) for (d, k), (same, near) in best.items()]
             return list(zip(*found, strict=True)) or [[]] * 4
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tableprep.llm import (
     token_files,
     tokenize,
 )
+from tableprep.llm.arrays import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, kept string, score double"
@@ -237,6 +239,24 @@ def test_short_items_are_found_in_long_texts(spark):
     assert decontaminate.leaks(part, spark.createDataFrame([(1, "w1 w2 w3 w4 w5")], "item_id long, text string")).count() == 0
 
 
+def test_items_are_only_searched_where_their_words_are():
+    """Every stretch with enough of an item's words lies in a passage, and few others are searched."""
+    random = np.random.default_rng(14)
+    names = [f"w{i}" for i in range(300)]
+    items = [" ".join(random.choice(names, 12 + i)) for i in range(20)] + ["\n"]
+    texts = [" ".join([*random.choice(names, 37 * i), items[i], *random.choice(names, 400)]) for i in range(20)] + ["", "w1", None]
+    wanted = decontaminate.prepare_items(list(range(21)), pa.array(items), np.ones((decontaminate.BUCKETS, 2), np.float32))
+    (block,) = blocks(pa.array(texts))
+    place = wanted.place[block.word_hashes(lower=True) & decontaminate.KNOWN]
+    passages = list(decontaminate.passages_with_words(block, place, wanted, 0.6))
+    for i in range(20):
+        slack = wanted.slack(i)
+        begin = block.first[i] + max(0, 37 * i - slack)
+        end = min(block.first[i + 1], block.first[i] + 37 * i + len(wanted.words[i]) + slack)
+        assert any(d == i and low <= begin and end <= high and which[i] for d, low, high, which in passages)
+    assert sum(which.sum() for *_, which in passages) < 3 * 20
+
+
 def test_copied_items_are_found_in_capitals(spark):
     random = np.random.default_rng(9)
     item = " ".join(random.choice(["éa", "ñu", "çi", "öl", "ås", "æt", "þo", "ÿe"], 20))
