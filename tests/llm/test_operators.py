@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tableprep.llm import (
     chat_format,
     decontaminate,
+    frames,
     jaccard_join,
     language_id,
     language_model,
@@ -77,6 +78,12 @@ def test_similar_groups_equal_all_pairs(docs, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_documents_are_measured_in_small_blocks(spark):
+    rows = spark.createDataFrame([(i, "word " * 2000) for i in range(100)], "doc_id long, text string").coalesce(1)
+    sizes = frames.per_document(rows, lambda block, _: [np.full(block.docs, len(block.data))], "size long").collect()
+    assert len(sizes) == 100 and max(r["size"] for r in sizes) <= 1 << 18
+
+
 def test_repeated_passages_equal_brute_force(docs):
     first, expected = {}, {}
     for i, text in enumerate(_texts()):
