@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import BLOCK_DOCS, Block, mix, window_hashes
-from tableprep.llm.frames import per_document, per_entry
+from tableprep.llm.frames import SMALL_BLOCK, per_document, per_entry
 from tableprep.operators.components import components
 from tableprep.sources.tables import read_table
 from tableprep.workspace import Scratch
@@ -228,7 +228,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         return [key, batch.column(0).to_numpy()[doc], n]
 
     texts = scratch.save(rows.join(kept, "doc_id"), "texts")
-    fragments = scratch.save(per_entry(texts, keys, "key long, node long, n long"), "fragments")
+    fragments = scratch.save(per_entry(texts, keys, "key long, node long, n long", size=SMALL_BLOCK), "fragments")
     members = fragments.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = scratch.save(fragments.join(members, "key"), "shared")
     scratch.drop(fragments)
@@ -240,9 +240,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         lists = pa.ListArray.from_arrays(pa.array(np.append(at, len(found)), pa.int32()), pa.array(found.view(np.int64)))
         return [batch.column(0).to_numpy()[cell[at] // PARTS], cell[at] % PARTS, lists]
 
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    parts = scratch.save(per_entry(texts.join(wanted, "doc_id", "left_semi"), parts, "node long, part long, found array<long>"), "parts")
-    scratch.drop(texts)
+    def linked(pairs: DataFrame) -> DataFrame:
+        # Few texts are in a plausible pair, and only theirs are cut up. Spark knows the size of stored lists, so it needn't move texts for a short one.
+        pairs = scratch.save(pairs, "pairs")
+        wanted = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+        texts_in_pairs = texts.join(wanted, "doc_id", "left_semi")
+        cut = scratch.save(per_entry(texts_in_pairs, parts, "node long, part long, found array<long>", size=SMALL_BLOCK), "parts")
+        links = scratch.save(_linked(pairs, cut, percent), "links")
+        scratch.drop(pairs, wanted, cut)
+        return links
 
     # The node that shares most is the centre of each key's nodes: in a group of edited copies, the original.
     weighed = shared.join(shared.groupBy("node").agg(F.sum("members").alias("weight")), "node")
@@ -251,13 +257,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         F.col("c.node").alias("a"), F.col("node").alias("b"), F.col("c.n").alias("n_a"), F.col("n").alias("n_b")
     )
     alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    links = scratch.save(_linked(_plausible(star.where(alike).distinct(), sketches, percent), parts, percent), "links")
+    links = linked(_plausible(star.where(alike).distinct(), sketches, percent))
     groups = components(links, scratch)
 
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = scratch.save(grouped.join(spread.select("key"), "key").join(sketches, "node"), "apart")
-    more = scratch.save(_linked(_possible_pairs(apart, percent), parts, percent), "links")
+    more = linked(_possible_pairs(apart, percent))
     groups = components(links.unionByName(more), scratch)
 
     # Documents of one set, the node's own among them, have the same hashes.

@@ -25,6 +25,7 @@ from tableprep.llm import (
     tokenize,
 )
 from tableprep.llm.arrays import blocks
+from tableprep.workspace import Scratch
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 SCHEMA = "doc_id long, text string, lang string, kept string, score double"
@@ -78,6 +79,27 @@ def test_similar_groups_equal_all_pairs(docs, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_texts_in_plausible_pairs_are_cut_up(spark, monkeypatch):
+    """Half-equal texts share fragments, but their sketches rule them out before n-grams are stored for a comparison."""
+    random = np.random.default_rng(15)
+    names = [f"w{i}" for i in range(3000)]
+    same = random.choice(names, 100).tolist()
+    rows = [(i, " ".join([*same, *random.choice(names, 100)])) for i in range(6)]
+    rows += [(10, " ".join(names[:200])), (11, " ".join([*names[:200], "end"]))]
+    stored, save = {}, Scratch.save
+
+    def spy(self, df, tag):
+        table = save(self, df, tag)
+        if tag in ("shared", "parts"):
+            stored.setdefault(tag, set()).update(r.node for r in table.select("node").distinct().collect())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(6)}, 10: 10, 11: 10}
+    assert stored["shared"] > {10, 11} and stored["parts"] == {10, 11}
+
+
 def test_documents_are_measured_in_small_blocks(spark):
     rows = spark.createDataFrame([(i, "word " * 2000) for i in range(100)], "doc_id long, text string").coalesce(1)
     sizes = frames.per_document(rows, lambda block, _: [np.full(block.docs, len(block.data))], "size long").collect()
