@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.llm.arrays import BLOCK_DOCS, Block, mix, window_hashes
@@ -37,6 +37,7 @@ SKETCH_BITS = 1024
 PARTS = 8
 GROUP_BLOCK = 1024
 PAIRS_AT_ONCE = 1 << 17
+MOST_WORDS = 1 << 20
 DOC_BITS = np.uint64(BLOCK_DOCS.bit_length() - 1)
 
 
@@ -137,6 +138,25 @@ def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     return nodes.where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n")).select("node", "n")
 
 
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is one of the ids, and perhaps a few others. The rows stay where they are.
+
+    This is a Bloom filter in 64-bit words: each id sets three bits of one word,
+    and rows whose bits aren't all set are left out. Unlike the ids, the words
+    have a largest number, so they can always be sent to every task. With very
+    many ids, more of the other rows stay.
+    """
+    words = min(MOST_WORDS, 1 + ids.count() // 4)
+    place = F.xxhash64("doc_id")
+    word, mask = F.pmod(place, F.lit(words)), F.lit(0).cast("long")
+    for shift in (46, 52, 58):
+        bit = F.shiftrightunsigned(place, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bits = ids.select(word.alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    known = rows.where(F.col("doc_id").isNotNull())
+    return known.join(F.broadcast(bits), (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask), "left_semi")
+
+
 def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b, n_a, n_b) whose overlap, counted part by part, reaches the threshold."""
     left = parts.select(F.col("node").alias("a"), "part", F.col("found").alias("found_a"))
@@ -219,7 +239,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     sets = scratch.save(per_document(rows, lambda b, _: describe_sets(b, size, percent), fields), "sets")
     nodes = scratch.save(_may_link(sets, percent), "nodes")
     kept = nodes.select(F.col("node").alias("doc_id"))
-    sketches = scratch.save(sets.join(kept, "doc_id").select(F.col("doc_id").alias("node"), "sketch"), "sketches")
+    sketches = scratch.save(_among(sets.select("doc_id", "sketch"), kept).withColumnRenamed("doc_id", "node"), "sketches")
     described = scratch.save(sets.select("doc_id", "n", "h1", "h2"), "described")
     scratch.drop(sets)
 
@@ -227,10 +247,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         doc, key, n = fragment_keys(block, size, percent)
         return [key, batch.column(0).to_numpy()[doc], n]
 
-    texts = scratch.save(rows.join(kept, "doc_id"), "texts")
+    texts = scratch.save(_among(rows, kept), "texts")
     fragments = scratch.save(per_entry(texts, keys, "key long, node long, n long", size=SMALL_BLOCK), "fragments")
-    members = fragments.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = scratch.save(fragments.join(members, "key"), "shared")
+    counted = fragments.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
+    # A few other documents' texts came along. Their fragments are left out here, where rows are short and few.
+    shared = scratch.save(counted.join(nodes.select("node"), "node"), "shared")
     scratch.drop(fragments)
 
     def parts(block, batch):
@@ -241,11 +262,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         return [batch.column(0).to_numpy()[cell[at] // PARTS], cell[at] % PARTS, lists]
 
     def linked(pairs: DataFrame) -> DataFrame:
-        # Few texts are in a plausible pair, and only theirs are cut up. Spark knows the size of stored lists, so it needn't move texts for a short one.
+        # Few texts are in a plausible pair, and only theirs are cut up.
         pairs = scratch.save(pairs, "pairs")
         wanted = scratch.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-        texts_in_pairs = texts.join(wanted, "doc_id", "left_semi")
-        cut = scratch.save(per_entry(texts_in_pairs, parts, "node long, part long, found array<long>", size=SMALL_BLOCK), "parts")
+        cut = scratch.save(per_entry(_among(texts, wanted), parts, "node long, part long, found array<long>", size=SMALL_BLOCK), "parts")
         links = scratch.save(_linked(pairs, cut, percent), "links")
         scratch.drop(pairs, wanted, cut)
         return links

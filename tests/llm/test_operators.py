@@ -100,6 +100,29 @@ def test_only_texts_in_plausible_pairs_are_cut_up(spark, monkeypatch):
     assert stored["shared"] > {10, 11} and stored["parts"] == {10, 11}
 
 
+def test_texts_are_chosen_where_they_are(spark, docs, monkeypatch, capsys):
+    """With lists of ids too long to send to every task, texts still aren't moved to meet them, and the groups stay the same."""
+    expected = sorted(jaccard_join.similar_groups(docs).collect())
+    plans, save = {}, Scratch.save
+
+    def spy(self, df, tag):
+        capsys.readouterr()
+        df.explain()
+        plans.setdefault(tag, []).append(capsys.readouterr().out)
+        return save(self, df, tag)
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    monkeypatch.setattr(jaccard_join, "MOST_WORDS", 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(jaccard_join.similar_groups(docs).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plans["links"][0]
+    assert not any("SortMergeJoin" in plan for tag in ("texts", "parts") for plan in plans[tag])
+
+
 def test_documents_are_measured_in_small_blocks(spark):
     rows = spark.createDataFrame([(i, "word " * 2000) for i in range(100)], "doc_id long, text string").coalesce(1)
     sizes = frames.per_document(rows, lambda block, _: [np.full(block.docs, len(block.data))], "size long").collect()
